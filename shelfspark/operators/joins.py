@@ -1,0 +1,20 @@
+"""Join helpers that keep broadcast decisions behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest dimension we ever ship to every executor by hint.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` for a shuffle join.
+
+    The check scans at most ``max_rows + 1`` rows, so it stays cheap even when
+    a supposedly small table has grown.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
