@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 def compact_date(col: Column) -> Column:
     """``yyyyMMdd`` as a DATE; anything that is not a valid calendar date gives NULL."""
-    return F.when(col.rlike("^[0-9]{8}$"), F.try_to_date(col, F.lit("yyyyMMdd")))
+    return F.when(col.rlike("^[0-9]{8}$"), F.try_to_date(col, "yyyyMMdd"))
 
 
 def compact_midnight_or(col: Column, fallback: Column) -> Column:
