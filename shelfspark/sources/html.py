@@ -105,7 +105,7 @@ def extract_descriptions(pages: DataFrame) -> DataFrame:
     return docs.mapInPandas(_extract_batches, EXTRACTED_SCHEMA)
 
 
-def latest_descriptions(extracted: DataFrame) -> DataFrame:
+def latest_descriptions(extracted: DataFrame, keep_position: bool = False) -> DataFrame:
     """Per EAN the text of the last document in arrival order (archive, then position).
 
     ``max`` over ``(archive, position, ...)`` is partially aggregated, so an
@@ -113,5 +113,6 @@ def latest_descriptions(extracted: DataFrame) -> DataFrame:
     """
     ok = extracted.filter(F.col("status") == STATUS_OK)
     best = ok.groupBy("ean").agg(F.max(F.struct("archive", "position", "member", "text")).alias("w"))
+    extra = [F.col("w.position").alias("position")] if keep_position else []
     return best.select("ean", F.col("w.text").alias("text"), F.col("w.member").alias("member"),
-                       F.col("w.archive").alias("archive"))
+                       F.col("w.archive").alias("archive"), *extra)

@@ -32,7 +32,7 @@ def logical_path(ean: Column, ext: Column) -> Column:
     return F.concat(F.right(ean, F.lit(3)), F.lit("/EAN_"), lpad_to(ean, 13), F.lit("."), ext)
 
 
-def ingest_image_files(files: DataFrame) -> DataFrame:
+def ingest_image_files(files: DataFrame, keep_position: bool = False) -> DataFrame:
     """One row per logical path: the last member in arrival order (archive, position) wins.
 
     Adds ``shard`` (the path's folder) so the stored files can be written
@@ -43,7 +43,8 @@ def ingest_image_files(files: DataFrame) -> DataFrame:
     rows = images.select(logical_path(ean, image_extension(F.col("member"))).alias("path"), ean.alias("ean"),
                          "archive", "position", "member", "size_bytes")
     best = rows.groupBy("path").agg(F.max(F.struct("archive", "position", "ean", "member", "size_bytes")).alias("w"))
-    return best.select("path", "w.ean", "w.archive", "w.member", "w.size_bytes",
+    extra = ["w.position"] if keep_position else []
+    return best.select("path", "w.ean", "w.archive", *extra, "w.member", "w.size_bytes",
                        F.split_part(F.col("path"), F.lit("/"), F.lit(1)).alias("shard"))
 
 
