@@ -1,0 +1 @@
+"""Table- and stream-level operators: rules, delta staging, merges, enrichment, rendering, reports."""

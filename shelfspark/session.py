@@ -8,8 +8,11 @@ no such setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import io
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -58,3 +61,33 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/shelfspark/{purpose}/{uuid.uuid4().hex}"
+
+
+_SHIPPED_TO: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Steps that run Python on executors (HTML parsing, zip handling, file
+    writing) call this first. The package is zipped into the shared folder
+    and added with ``addPyFile``, which is how Spark distributes Python code
+    to every executor, including ones started later.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED_TO:
+        return
+    from .sinks.files import write_bytes
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", compression=zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = new_run_dir(spark, "pyfiles")
+    write_bytes(target, "shelfspark.zip", buf.getvalue())
+    spark.sparkContext.addPyFile(f"{target}/shelfspark.zip")
+    _SHIPPED_TO.add(app)

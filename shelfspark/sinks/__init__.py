@@ -1,0 +1 @@
+"""Writers for marketplace CSV chunks, upload archives and the category index."""

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ship_package
+
 STATUS_OK = "ok"
 STATUS_DROPPED = "dropped"
 STATUS_QUARANTINE = "quarantine"
@@ -101,6 +103,7 @@ def extract_descriptions(pages: DataFrame) -> DataFrame:
     Exact repeats of a document (same archive and position) collapse first,
     on the narrow key, before any parsing work.
     """
+    ship_package(pages.sparkSession)
     docs = pages.select("archive", "position", "member", "html").dropDuplicates(["archive", "position"])
     return docs.mapInPandas(_extract_batches, EXTRACTED_SCHEMA)
 

@@ -1,0 +1 @@
+"""Resumable imports run as Structured Streaming queries."""
