@@ -84,6 +84,121 @@ FROM m
 """
 
 
+
+def _leading_int_sql(expr: str, default: str = "0") -> str:
+    """DuckDB expression for the leading integer of ``expr`` (``'312.5'`` gives 312), else ``default``."""
+    return (f"coalesce(TRY_CAST(nullif(regexp_extract({expr}, '^[ \\t\\n\\r\\x0B\\f]*([+-]?[0-9]+)', 1), '') "
+            f"AS INTEGER), {default})")
+
+
+# Reference SQL (DuckDB) for every top-level ISBN-10 identifier and its EAN-13.
+STANDARDIZE_ISBNS_SQL = """
+WITH d AS (SELECT DISTINCT feed_file, position, productidentifier FROM onix_products),
+e AS (SELECT feed_file, position, productidentifier,
+             UNNEST(generate_series(0, len(productidentifier) - 1)) AS idx
+      FROM d WHERE len(productidentifier) > 0),
+f AS (SELECT feed_file, position, CAST(idx AS INTEGER) AS idx, productidentifier[idx + 1].b221 AS id_type,
+             productidentifier[idx + 1].b244 AS isbn10 FROM e),
+g AS (SELECT *, '978' || substr(isbn10, 1, 9) AS stem FROM f WHERE id_type = '02')
+SELECT feed_file, position, idx, isbn10,
+       CASE WHEN length(isbn10) = 10 AND regexp_matches(isbn10, '^[0-9]{9}')
+            THEN stem || CAST((10 - list_sum(list_transform(generate_series(1, 12),
+                   lambda k: CAST(substr(stem, k, 1) AS INTEGER) * CASE WHEN k % 2 = 1 THEN 1 ELSE 3 END)) % 10) % 10
+                 AS VARCHAR)
+            ELSE isbn10 END AS ean
+FROM g
+"""
+
+# Reference SQL (DuckDB) for each feed row's first usable author.
+SELECT_AUTHORS_SQL = """
+WITH d AS (SELECT DISTINCT feed_file, position, a001, contributor FROM onix_products),
+c AS (
+  SELECT feed_file, position, a001,
+         list_filter(list_transform(list_filter(contributor, lambda x: x.b035 = 'A01'),
+           lambda x: CASE WHEN x.b036 IS NOT NULL THEN x.b036
+                          WHEN x.b037 IS NOT NULL
+                               AND octet_length(encode(array_to_string(list_reverse(string_split(x.b037, ', ')), ' ')))
+                                   < 100
+                          THEN array_to_string(list_reverse(string_split(x.b037, ', ')), ' ') END),
+           lambda n: n IS NOT NULL) AS names
+  FROM d
+)
+SELECT feed_file, position, a001 AS record_id, coalesce(names[1], '') AS author FROM c
+"""
+
+# Reference SQL (DuckDB) for each feed row's numeric scheme-26 subject.
+SELECT_SUBJECTS_SQL = f"""
+WITH d AS (SELECT DISTINCT feed_file, position, a001, mainsubject, subject FROM onix_products),
+c AS (
+  SELECT feed_file, position, a001,
+         CASE WHEN list_filter(mainsubject, lambda x: x.b191 = '26')[1] IS NOT NULL
+              THEN list_filter(mainsubject, lambda x: x.b191 = '26')[1].b069
+              ELSE list_filter(subject, lambda x: x.b067 = '26')[1].b069 END AS code
+  FROM d
+),
+s AS (SELECT *, CASE WHEN length(code) = 5 AND suffix(code, '0') THEN substr(code, 1, 4) ELSE code END AS short
+      FROM c)
+SELECT feed_file, position, a001 AS record_id, {_leading_int_sql('short')} AS subject FROM s
+"""
+
+# Reference SQL (DuckDB) for the current German euro price per feed row, as of today.
+SELECT_CURRENT_PRICES_SQL = f"""
+WITH d AS (SELECT DISTINCT feed_file, position, a001, supplydetail FROM onix_products),
+p AS (SELECT feed_file, position, a001,
+             flatten(list_transform(coalesce(supplydetail, []), lambda s: coalesce(s.price, []))) AS prices
+      FROM d),
+q AS (
+  SELECT feed_file, position, a001,
+         list_filter(list_transform(prices, lambda x, i: {{'dated': x.j161 IS NOT NULL, 'start': x.j161, 'neg': -i,
+                       'amount': x.j151, 'type': x.j148, 'discount': x.j267, 'tax': x.j153, 'cur': x.j152,
+                       'cty': x.b251, 'until': x.j162}}),
+           lambda c: c.type IN ('04', '02') AND c.cur = 'EUR' AND c.cty = 'DE'
+                     AND (c.start IS NULL OR c.start <= strftime(current_date, '%Y%m%d'))
+                     AND (c."until" IS NULL OR c."until" >= strftime(current_date, '%Y%m%d'))) AS candidates
+  FROM p
+),
+w AS (SELECT feed_file, position, a001, list_sort(candidates, 'DESC')[1] AS win FROM q)
+SELECT feed_file, position, a001 AS record_id,
+       coalesce(TRY_CAST(win.amount AS DECIMAL(12,4)), CAST(0 AS DECIMAL(12,4))) AS price,
+       CASE WHEN win IS NULL THEN 0 ELSE {_leading_int_sql('win.type')} END AS price_type,
+       CASE WHEN win IS NULL THEN 0 ELSE {_leading_int_sql('win.discount')} END AS discount,
+       coalesce(win.tax, '') AS tax_code
+FROM w
+"""
+
+# Reference SQL (DuckDB) for order time, stock, availability and supplier message per feed row.
+EXTRACT_SUPPLY_SQL = f"""
+WITH d AS (SELECT DISTINCT feed_file, position, a001, coalesce(supplydetail, []) AS sd, b394, ms FROM onix_products),
+f AS (
+  SELECT feed_file, position, a001, b394, ms,
+         list_filter(sd, lambda x: x.j144 IS NOT NULL)[1].j144 AS order_time,
+         list_filter(flatten(list_transform(sd, lambda x: coalesce(x.stock, []))),
+                     lambda x: x.j350 IS NOT NULL)[1].j350 AS on_hand,
+         list_filter(sd, lambda x: x.j396 IS NOT NULL)[1].j396 AS status,
+         list_filter(sd, lambda x: x.j141 IS NOT NULL)[1].j141 AS code
+  FROM d
+)
+SELECT feed_file, position, a001 AS record_id, {_leading_int_sql('order_time')} AS order_days,
+       {_leading_int_sql('on_hand')} AS stock, {_leading_int_sql('status')} AS availability,
+       code AS availability_code, b394 AS publishing_status,
+       CASE WHEN ms[1].ms01 = '01' THEN {_leading_int_sql('ms[1].ms02', 'NULL')} END AS supplier_message
+FROM f
+"""
+
+# Reference SQL (DuckDB) for the remaining descriptive fields per feed row.
+EXTRACT_ATTRIBUTES_SQL = f"""
+WITH d AS (SELECT DISTINCT feed_file, position, a001, a002, b012, b061, b003, audience, language, b059, m184,
+                  publisher, mediafile, othertext FROM onix_products)
+SELECT feed_file, position, a001 AS record_id, a002 AS notification_type, b012 AS form,
+       {_leading_int_sql('b061')} AS pages, coalesce(b003, '') AS publication_date,
+       {_leading_int_sql('audience[1].b206')} AS audience,
+       coalesce(list_filter(language, lambda x: x.b253 = '01')[1].b252, b059, m184, 'ger') AS language,
+       coalesce(list_filter(publisher, lambda x: x.b291 = '01')[1].b081, '') AS publisher,
+       coalesce(list_filter(mediafile, lambda x: x.f114 IN ('04', '06'))[1].f117, '') AS cover_link,
+       coalesce(list_filter(othertext, lambda x: x.d102 = '18')[1].d104, '') AS blurb
+FROM d
+"""
+
 def _feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "onix_products")
 

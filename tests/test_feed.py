@@ -21,6 +21,12 @@ SQL_CASES = [
     ("resolve_identifiers", jobs.resolve_identifiers, jobs.RESOLVE_IDENTIFIERS_SQL),
     ("validate_products", jobs.validate_products, jobs.VALIDATE_PRODUCTS_SQL),
     ("pivot_measures", jobs.pivot_measures, jobs.PIVOT_MEASURES_SQL),
+    ("standardize_isbns", jobs.standardize_isbns, jobs.STANDARDIZE_ISBNS_SQL),
+    ("select_authors", jobs.select_authors, jobs.SELECT_AUTHORS_SQL),
+    ("select_subjects", jobs.select_subjects, jobs.SELECT_SUBJECTS_SQL),
+    ("select_current_prices", jobs.select_current_prices, jobs.SELECT_CURRENT_PRICES_SQL),
+    ("extract_supply", jobs.extract_supply, jobs.EXTRACT_SUPPLY_SQL),
+    ("extract_attributes", jobs.extract_attributes, jobs.EXTRACT_ATTRIBUTES_SQL),
 ]
 
 
