@@ -81,6 +81,28 @@ FROM (
 """
 
 
+# Reference SQL (DuckDB) for the cover and second image URL per catalog product, default base URL.
+RESOLVE_IMAGES_SQL = f"""
+WITH stored AS ({INGEST_IMAGE_FILES_SQL})
+SELECT p.record_id,
+       CASE WHEN p.front_url IS NOT NULL AND p.front_url <> '' THEN p.front_url
+            WHEN EXISTS (SELECT 1 FROM stored s WHERE s.path = p.record_id || '.jpg')
+            THEN '{DEFAULT_PROFILE.cover_base_url}' || p.record_id || '.jpg'
+            ELSE '' END AS cover_url,
+       CASE WHEN p.back_url IS NOT NULL AND p.back_url <> '' THEN p.back_url
+            WHEN p.extra_url IS NOT NULL AND p.extra_url <> '' THEN p.extra_url END AS second_url
+FROM product_store p
+"""
+
+# Reference SQL (DuckDB) for stored image files whose EAN no listing carries.
+FIND_ORPHAN_MEDIA_SQL = f"""
+WITH stored AS ({INGEST_IMAGE_FILES_SQL}),
+c AS (SELECT path, regexp_extract(regexp_extract(path, '[^/]*$'), '^EAN_([0-9]{{10,13}})\\.(jpg|JPG)$', 1) AS ean
+      FROM stored)
+SELECT path, ean FROM c
+WHERE ean <> '' AND NOT EXISTS (SELECT 1 FROM listings l WHERE l.gtin = c.ean)
+"""
+
 def _now(now):
     return now or dt.datetime.now(dt.timezone.utc)
 

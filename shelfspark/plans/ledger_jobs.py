@@ -35,6 +35,21 @@ FROM m
 """
 
 
+# Reference SQL (DuckDB) for the landed archives still to process, as of now, first 5,000 by path.
+PENDING_FILES_SQL = """
+WITH l AS (
+  SELECT f.path, d.success, d.attempts, d.updated_at
+  FROM landing_files f LEFT JOIN download_ledger d ON d.path = f.path
+), p AS (
+  SELECT path, attempts FROM l
+  WHERE NOT coalesce(success, false)
+    AND NOT contains(regexp_extract(path, '[^/]*$'), 'TTUPD')
+    AND NOT coalesce(attempts >= 3 AND updated_at > now() - INTERVAL 20 HOUR, false)
+)
+SELECT path, CAST(row_number() OVER (ORDER BY path) AS INTEGER) AS rank, attempts FROM p
+QUALIFY rank <= 5000
+"""
+
 def _now(now):
     return now or dt.datetime.now(dt.timezone.utc)
 

@@ -17,6 +17,8 @@ SQL_CASES = [
     ("read_media_links", jobs.read_media_links, jobs.READ_MEDIA_LINKS_SQL),
     ("best_media", jobs.best_media, jobs.BEST_MEDIA_SQL),
     ("ingest_image_files", jobs.ingest_image_files, jobs.INGEST_IMAGE_FILES_SQL),
+    ("resolve_images", jobs.resolve_images, jobs.RESOLVE_IMAGES_SQL),
+    ("find_orphan_media", jobs.find_orphan_media, jobs.FIND_ORPHAN_MEDIA_SQL),
 ]
 
 

@@ -24,6 +24,7 @@ SQL_CASES = [
     ("write_listing_csv", export_jobs.write_listing_csv, export_jobs.WRITE_LISTING_CSV_SQL),
     ("route_files", ledger_jobs.route_files, ledger_jobs.ROUTE_FILES_SQL),
     ("route_annotation_members", ledger_jobs.route_annotation_members, ledger_jobs.ROUTE_ANNOTATION_MEMBERS_SQL),
+    ("pending_files", ledger_jobs.pending_files, ledger_jobs.PENDING_FILES_SQL),
 ]
 
 
