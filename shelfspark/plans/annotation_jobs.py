@@ -103,6 +103,42 @@ SELECT path, ean FROM c
 WHERE ean <> '' AND NOT EXISTS (SELECT 1 FROM listings l WHERE l.gtin = c.ean)
 """
 
+# Reference SQL (DuckDB) for the catalog image URLs after applying the media manifests, default placeholders.
+INGEST_MEDIA_FEED_SQL = f"""
+WITH e AS (SELECT DISTINCT archive, position, docid, link FROM media_manifests),
+l AS (SELECT archive, position, docid, unnest(link) AS l, unnest(range(len(link))) AS idx FROM e),
+r AS (
+  SELECT archive, position, docid, l.type AS type, l.url AS url, idx,
+         list_position(['original', 'xl', 'large', 'middle', 'small'], l.size) AS rk
+  FROM l WHERE l.type IN ('CBILD', 'ABILD', 'RUECK')
+),
+best AS (
+  SELECT archive, position, docid, type,
+         replace(replace(arg_min(url, (rk, -idx)), '$$URL$$', '{DEFAULT_MEDIA_BASE_URL}'),
+                 '$$USER$$', '{DEFAULT_MEDIA_USER}') AS url
+  FROM r WHERE rk > 0 GROUP BY archive, position, docid, type
+),
+latest AS (SELECT docid, type, arg_max(url, (archive, position)) AS url FROM best GROUP BY docid, type),
+v AS (
+  SELECT docid,
+         max(url) FILTER (WHERE type = 'CBILD') AS front, bool_or(type = 'CBILD') AS has_front,
+         max(url) FILTER (WHERE type = 'ABILD') AS extra, bool_or(type = 'ABILD') AS has_extra,
+         max(url) FILTER (WHERE type = 'RUECK') AS back, bool_or(type = 'RUECK') AS has_back
+  FROM latest GROUP BY docid
+),
+o AS (
+  SELECT p.record_id, p.front_url AS old_front, p.extra_url AS old_extra, p.back_url AS old_back,
+         CASE WHEN v.has_front THEN v.front ELSE p.front_url END AS front_url,
+         CASE WHEN v.has_extra THEN v.extra ELSE p.extra_url END AS extra_url,
+         CASE WHEN v.has_back THEN v.back ELSE p.back_url END AS back_url
+  FROM product_store p LEFT JOIN v ON v.docid = p.record_id
+)
+SELECT record_id, front_url, extra_url, back_url,
+       front_url IS DISTINCT FROM old_front OR extra_url IS DISTINCT FROM old_extra
+       OR back_url IS DISTINCT FROM old_back AS changed
+FROM o
+"""
+
 def _now(now):
     return now or dt.datetime.now(dt.timezone.utc)
 

@@ -19,6 +19,7 @@ SQL_CASES = [
     ("ingest_image_files", jobs.ingest_image_files, jobs.INGEST_IMAGE_FILES_SQL),
     ("resolve_images", jobs.resolve_images, jobs.RESOLVE_IMAGES_SQL),
     ("find_orphan_media", jobs.find_orphan_media, jobs.FIND_ORPHAN_MEDIA_SQL),
+    ("ingest_media_feed", jobs.ingest_media_feed, jobs.INGEST_MEDIA_FEED_SQL),
 ]
 
 
