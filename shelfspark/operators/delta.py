@@ -57,6 +57,7 @@ def listing_keys(listings: DataFrame) -> DataFrame:
     return listings.select(
         F.col("custom_seller_identifier").alias("_listing_id"),
         F.col("action").alias("listing_action"),
+        F.col("created_at").alias("listing_created_at"),
         F.lit(True).alias("listed"),
     )
 
@@ -68,25 +69,38 @@ def select_delta(catalog: DataFrame, listings: DataFrame, since, profile: Profil
     is ``update``; ineligible with a live listing is ``delete``; other changed
     products drop out. Returns the catalog columns plus ``staged_action``,
     ``listed`` and ``live``.
+
+    In as-written mode a delete is staged only when both the product and its
+    listing were created after ``since``.
     """
     changed = changed_since(catalog, since).withColumn("_eligible", is_eligible(profile))
     joined = changed.join(listing_keys(listings), changed["record_id"] == F.col("_listing_id"), "left")
     listed = F.coalesce(F.col("listed"), F.lit(False))
     live = live_listing(F.col("listing_action"))
+    deletable = live
+    if profile.literal:
+        deletable = live & F.coalesce((changed["created_at"] > F.lit(since))
+                                      & (F.col("listing_created_at") > F.lit(since)), F.lit(False))
     staged = (F.when(F.col("_eligible") & ~listed, F.lit(ACTION_CREATE))
               .when(F.col("_eligible"), F.lit(STAGED_UPDATE))
-              .when(live, F.lit(ACTION_DELETE)))
+              .when(deletable, F.lit(ACTION_DELETE)))
     return (joined.withColumn("staged_action", staged)
             .withColumn("listed", listed)
             .withColumn("live", live)
             .filter(F.col("staged_action").isNotNull())
-            .drop("_eligible", "_listing_id"))
+            .drop("_eligible", "_listing_id", "listing_created_at"))
 
 
 def resolve_action(profile: Profile = DEFAULT_PROFILE) -> Column:
-    """Final action of a staged row: deletion notices and staged deletes win, then live listings."""
-    return (F.when((F.col("notification_type") == profile.deletion_notification)
-                   | (F.col("staged_action") == ACTION_DELETE), F.lit(ACTION_DELETE))
+    """Final action of a staged row: deletion notices and staged deletes win, then live listings.
+
+    In as-written mode the staged action is ignored, so a staged delete of a
+    live listing goes out as an update.
+    """
+    deletion = F.col("notification_type") == profile.deletion_notification
+    if not profile.literal:
+        deletion = deletion | (F.col("staged_action") == ACTION_DELETE)
+    return (F.when(deletion, F.lit(ACTION_DELETE))
             .when(F.col("live"), F.lit(ACTION_UPDATE))
             .otherwise(F.lit(ACTION_CREATE)))
 

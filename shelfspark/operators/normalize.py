@@ -63,10 +63,13 @@ def own_identifier(profile: Profile = DEFAULT_PROFILE) -> Column:
 
 
 def identifier_columns(profile: Profile = DEFAULT_PROFILE) -> dict[str, Column]:
-    """``ean`` and ``ean_type`` from the own identifier; ISBN-10 values become EANs, the type stays."""
+    """``ean`` and ``ean_type`` from the own identifier; ISBN-10 values become EANs, the type stays.
+
+    In as-written mode ISBN-10 values are kept unconverted.
+    """
     chosen = F.col("_own_id")
     raw = chosen["b244"]
-    ean = F.when(chosen["b221"] == "02", isbn10_to_ean(raw)).otherwise(raw)
+    ean = raw if profile.literal else F.when(chosen["b221"] == "02", isbn10_to_ean(raw)).otherwise(raw)
     return {"ean": ean, "ean_type": chosen["b221"]}
 
 
@@ -102,10 +105,14 @@ def subject_column(profile: Profile = DEFAULT_PROFILE) -> Column:
     """Numeric subject from the first scheme-26 main subject, else the first scheme-26 subject.
 
     A five-character code ending in 0 loses that digit; missing or non-numeric gives 0.
+    In as-written mode there is no fallback to the secondary subjects.
     """
     main = first(F.col("mainsubject"), lambda x: x["b191"] == F.lit(profile.subject_scheme))
-    other = first(F.col("subject"), lambda x: x["b067"] == F.lit(profile.subject_scheme))
-    code = F.when(main.isNotNull(), main["b069"]).otherwise(other["b069"])
+    if profile.literal:
+        code = main["b069"]
+    else:
+        other = first(F.col("subject"), lambda x: x["b067"] == F.lit(profile.subject_scheme))
+        code = F.when(main.isNotNull(), main["b069"]).otherwise(other["b069"])
     short = F.when((F.char_length(code) == 5) & code.endswith("0"), F.substring(code, 1, 4)).otherwise(code)
     return leading_int(short)
 
@@ -118,7 +125,11 @@ def measure_columns() -> dict[str, Column]:
 
 
 def attribute_columns(profile: Profile = DEFAULT_PROFILE) -> dict[str, Column]:
-    """Notification, form, pages, date, audience, language, publisher, cover link and blurb."""
+    """Notification, form, pages, date, audience, language, publisher, cover link and blurb.
+
+    Language falls back to the text language, the file's default and then the
+    profile's default; in as-written mode a missing language is ``''``.
+    """
     language = first(F.col("language"), lambda x: x["b253"] == F.lit("01"))["b252"]
     publisher = first(F.col("publisher"), lambda x: x["b291"] == F.lit("01"))["b081"]
     cover = first(F.col("mediafile"), lambda x: x["f114"].isin("04", "06"))["f117"]
@@ -129,7 +140,8 @@ def attribute_columns(profile: Profile = DEFAULT_PROFILE) -> dict[str, Column]:
         "pages": leading_int(F.col("b061")),
         "publication_date": F.coalesce(F.col("b003"), F.lit("")),
         "audience": leading_int(F.get(F.col("audience"), 0)["b206"]),
-        "language": F.coalesce(language, F.col("b059"), F.col("m184"), F.lit(profile.default_language)),
+        "language": (F.coalesce(language, F.lit("")) if profile.literal else
+                     F.coalesce(language, F.col("b059"), F.col("m184"), F.lit(profile.default_language))),
         "publisher": F.coalesce(publisher, F.lit("")),
         "cover_link": F.coalesce(cover, F.lit("")),
         "blurb": F.coalesce(blurb, F.lit("")),

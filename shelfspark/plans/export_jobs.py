@@ -173,7 +173,7 @@ def apply_export(spark: SparkSession, root: str, now: dt.datetime | None = None,
     return new_listings
 
 
-def rollback_export(spark: SparkSession, root: str) -> DataFrame:
+def rollback_export(spark: SparkSession, root: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Undo the latest export run in the listings; publish the listings and the run log without it."""
     runs = read_table(spark, root, "export_runs")
     latest = runs.agg(F.max(F.struct("created_at", "id")).alias("w")).first()["w"]
@@ -182,7 +182,7 @@ def rollback_export(spark: SparkSession, root: str) -> DataFrame:
     if latest is None:
         rolled = listings.withColumn("rolled_back", F.lit(False))
     else:
-        rolled = listing_ops.rollback_export(listings, latest["created_at"])
+        rolled = listing_ops.rollback_export(listings, latest["created_at"], profile)
         runs = runs.filter(F.col("id") != latest["id"])
     published = store.publish("listings", rolled)
     store.publish("export_runs", runs)

@@ -207,6 +207,10 @@ class Profile:
     test_file_marker: str = "TTUPD"
     export_chunk_rows: int = 20000
     dry_run_rows: int = 1000
+    # As-written mode: reproduce the original application's results where its code defeats its own intent
+    # (ISBN-10s stay unconverted, no language or secondary-subject fallback, staged deletes ignored, deletes
+    # staged only for listings created after the watermark, rollback leaves deletes as they are).
+    literal: bool = False
 
 
 DEFAULT_PROFILE = Profile()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators import delta, render
 from shelfspark.plans import delta_jobs
+from shelfspark.profile import Profile
 
 from .conftest import assert_matches_sql, sf_dir
 
@@ -56,8 +57,8 @@ def test_staging_rules_on_built_rows(spark):
         ("cheap", "7", "BA", "03", 20, 0, Decimal("0.98"), 1, "", 1, later),       # below price, unlisted
     ]
     catalog = _catalog(spark, rows)
-    listings = spark.createDataFrame([("tomb", "delete"), ("gone", ""), ("kill", "")],
-                                     "custom_seller_identifier string, action string")
+    listings = spark.createDataFrame([("tomb", "delete", t0), ("gone", "", t0), ("kill", "", t0)],
+                                     "custom_seller_identifier string, action string, created_at timestamp")
     staged = delta.resolve_actions(delta.select_delta(catalog, listings, t0))
     got = {r["record_id"]: (r["staged_action"], r["action"]) for r in staged.collect()}
     assert got == {
@@ -68,6 +69,37 @@ def test_staging_rules_on_built_rows(spark):
     }
 
 
+def test_staging_as_written(spark):
+    """As-written mode: deletes need product and listing created after the watermark, then go out as updates."""
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    before, later = t0 - dt.timedelta(days=30), t0 + dt.timedelta(days=1)
+    schema = ("record_id string, ean string, form string, notification_type string, availability int, "
+              "audience int, price decimal(12,4), stock int, tax_code string, order_days int, "
+              "updated_at timestamp, created_at timestamp")
+    catalog = spark.createDataFrame([
+        ("fresh", "1", "BA", "03", 22, 0, Decimal("5"), 1, "", 1, later, later),     # ineligible, both new
+        ("aged", "2", "BA", "03", 22, 0, Decimal("5"), 1, "", 1, later, later),      # ineligible, old listing
+        ("legacy", "3", "BA", "03", 22, 0, Decimal("5"), 1, "", 1, later, before),   # ineligible, old product
+        ("kill", "4", "BA", "05", 20, 0, Decimal("5"), 1, "", 1, later, later),      # deletion notice, listed
+        ("new", "5", "BA", "03", 20, 0, Decimal("5"), 1, "", 1, later, later),       # eligible, unlisted
+    ], schema)
+    listings = spark.createDataFrame(
+        [("fresh", "", later), ("aged", "", before), ("legacy", "", later), ("kill", "", before)],
+        "custom_seller_identifier string, action string, created_at timestamp")
+
+    def actions(profile):
+        staged = delta.resolve_actions(delta.select_delta(catalog, listings, t0, profile), profile)
+        return {r["record_id"]: (r["staged_action"], r["action"]) for r in staged.collect()}
+
+    assert actions(Profile()) == {
+        "fresh": ("delete", "delete"), "aged": ("delete", "delete"), "legacy": ("delete", "delete"),
+        "kill": ("update", "delete"), "new": ("create", "create"),
+    }
+    assert actions(Profile(literal=True)) == {
+        "fresh": ("delete", ""), "kill": ("update", "delete"), "new": ("create", "create"),
+    }
+
+
 def test_offer_terms(spark):
     t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     rows = [

@@ -148,3 +148,22 @@ def test_zip_round_trip(spark, scratch_dir):
     for m in manifest:
         with zipfile.ZipFile(f"{scratch_dir}/zip/{m['archive']}") as zf:
             assert zf.read(m["member"]) == open(f"{scratch_dir}/csv/{m['member']}", "rb").read()
+
+
+def test_rollback_revives_deletes_unless_as_written(spark):
+    from shelfspark.operators import listings as listing_ops
+    from shelfspark.profile import Profile
+
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    before, after = start - dt.timedelta(days=1), start + dt.timedelta(hours=1)
+    listings = spark.createDataFrame(
+        [("a", "create", after), ("b", "delete", after), ("c", "", after), ("d", "delete", before),
+         ("e", "create", before)],
+        "custom_seller_identifier string, action string, updated_at timestamp")
+
+    def actions(profile):
+        rolled = listing_ops.rollback_export(listings, start, profile)
+        return {r["custom_seller_identifier"]: r["action"] for r in rolled.collect()}
+
+    assert actions(Profile()) == {"b": "", "c": "", "d": "delete", "e": "create"}
+    assert actions(Profile(literal=True)) == {"b": "delete", "c": "", "d": "delete", "e": "create"}

@@ -259,3 +259,27 @@ def test_normalize_and_rule_report_run(spark):
     assert catalog.count() == catalog.select("record_id").distinct().count()
     initial = jobs.initial_catalog_load(spark, folder, now=NOW, as_of=AS_OF)
     assert initial.filter("created_at IS NULL").count() == 0
+
+
+def test_as_written_mode_skips_conversion_and_fallbacks(spark):
+    from shelfspark.profile import Profile
+
+    folder = sf_dir("odd")
+    rows = {(r["feed_file"], r["position"]): r for r in feed_rows(folder)}
+    literal = jobs.normalize_products(spark, folder, as_of=AS_OF, now=NOW, profile=Profile(literal=True))
+    for r in literal.select("feed_file", "position", "ean", "ean_type", "language", "subject").collect():
+        src = rows[(r["feed_file"], r["position"])]
+        own = None
+        for kind in ("15", "03", "02"):
+            own = first(src["productidentifier"], lambda x, k=kind: x["b221"] == k)
+            if own:
+                break
+        if own is not None:
+            assert (r["ean"], r["ean_type"]) == (own["b244"], own["b221"])
+        lang = first(src["language"], lambda x: x["b253"] == "01")
+        assert r["language"] == (lang["b252"] if lang and lang["b252"] is not None else "")
+        main = first(src["mainsubject"], lambda x: x["b191"] == "26")
+        code = main["b069"] if main else None
+        if code and len(code) == 5 and code.endswith("0"):
+            code = code[:4]
+        assert r["subject"] == lead_int(code)
