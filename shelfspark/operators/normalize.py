@@ -45,9 +45,22 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def first(array: Column, predicate) -> Column:
-    """The first entry of ``array`` meeting ``predicate`` (NULL if none or if the array is NULL)."""
-    return F.get(F.filter(array, predicate), 0)
+def first_with(array: Column, field: str, *values: str) -> Column:
+    """The first entry of ``array`` whose ``field`` is one of ``values`` (NULL if none or if the array is NULL).
+
+    ``array_position`` over the extracted field runs in generated code, where a
+    lambda ``filter`` would be interpreted entry by entry.
+    """
+    keys = array[field]
+    positions = [F.array_position(keys, F.lit(v)) for v in values]
+    found = [F.when(p > 0, p) for p in positions]
+    position = found[0] if len(found) == 1 else F.least(*found)
+    return F.get(array, (position - 1).cast("int"))
+
+
+def first_present(values: Column) -> Column:
+    """The first non-NULL entry of an array of scalars (NULL if none or if the array is NULL)."""
+    return F.get(F.array_compact(values), 0)
 
 
 # ---------------------------------------------------------------- identifiers
@@ -55,11 +68,7 @@ def first(array: Column, predicate) -> Column:
 def own_identifier(profile: Profile = DEFAULT_PROFILE) -> Column:
     """First top-level identifier of the highest-priority type present."""
     ids = F.col("productidentifier")
-
-    def of_type(code: str):
-        return lambda x: x["b221"] == F.lit(code)
-
-    return F.coalesce(*[first(ids, of_type(t)) for t in profile.identifier_priority])
+    return F.coalesce(*[first_with(ids, "b221", t) for t in profile.identifier_priority])
 
 
 def identifier_columns(profile: Profile = DEFAULT_PROFILE) -> dict[str, Column]:
@@ -85,7 +94,7 @@ def standardize_isbns(raw: DataFrame) -> DataFrame:
 
 def title_column() -> Column:
     """Text of the first title of type 01, exactly as given."""
-    return first(F.col("title"), lambda x: x["b202"] == F.lit("01"))["b203"]
+    return first_with(F.col("title"), "b202", "01")["b203"]
 
 
 def author_column() -> Column:
@@ -107,11 +116,11 @@ def subject_column(profile: Profile = DEFAULT_PROFILE) -> Column:
     A five-character code ending in 0 loses that digit; missing or non-numeric gives 0.
     In as-written mode there is no fallback to the secondary subjects.
     """
-    main = first(F.col("mainsubject"), lambda x: x["b191"] == F.lit(profile.subject_scheme))
+    main = first_with(F.col("mainsubject"), "b191", profile.subject_scheme)
     if profile.literal:
         code = main["b069"]
     else:
-        other = first(F.col("subject"), lambda x: x["b067"] == F.lit(profile.subject_scheme))
+        other = first_with(F.col("subject"), "b067", profile.subject_scheme)
         code = F.when(main.isNotNull(), main["b069"]).otherwise(other["b069"])
     short = F.when((F.char_length(code) == 5) & code.endswith("0"), F.substring(code, 1, 4)).otherwise(code)
     return leading_int(short)
@@ -120,7 +129,7 @@ def subject_column(profile: Profile = DEFAULT_PROFILE) -> Column:
 def measure_columns() -> dict[str, Column]:
     """Weight (08), width (02) and thickness (03) as leading integers; units are ignored."""
     def measure(code: str) -> Column:
-        return leading_int(first(F.col("measure"), lambda x: x["c093"] == F.lit(code))["c094"])
+        return leading_int(first_with(F.col("measure"), "c093", code)["c094"])
     return {"weight": measure("08"), "width": measure("02"), "thickness": measure("03")}
 
 
@@ -130,10 +139,10 @@ def attribute_columns(profile: Profile = DEFAULT_PROFILE) -> dict[str, Column]:
     Language falls back to the text language, the file's default and then the
     profile's default; in as-written mode a missing language is ``''``.
     """
-    language = first(F.col("language"), lambda x: x["b253"] == F.lit("01"))["b252"]
-    publisher = first(F.col("publisher"), lambda x: x["b291"] == F.lit("01"))["b081"]
-    cover = first(F.col("mediafile"), lambda x: x["f114"].isin("04", "06"))["f117"]
-    blurb = first(F.col("othertext"), lambda x: x["d102"] == F.lit("18"))["d104"]
+    language = first_with(F.col("language"), "b253", "01")["b252"]
+    publisher = first_with(F.col("publisher"), "b291", "01")["b081"]
+    cover = first_with(F.col("mediafile"), "f114", "04", "06")["f117"]
+    blurb = first_with(F.col("othertext"), "d102", "18")["d104"]
     return {
         "notification_type": F.col("a002"),
         "form": F.col("b012"),
@@ -157,11 +166,11 @@ def _supply_entries() -> Column:
 def supply_columns() -> dict[str, Column]:
     """Order time, stock, availability, codes and supplier message; first present value in document order."""
     details = _supply_entries()
-    stocks = F.flatten(F.transform(details, lambda d: F.coalesce(d["stock"], F.array())))
-    order_days = first(details, lambda d: d["j144"].isNotNull())["j144"]
-    stock = first(stocks, lambda s: s["j350"].isNotNull())["j350"]
-    availability = first(details, lambda d: d["j396"].isNotNull())["j396"]
-    code = first(details, lambda d: d["j141"].isNotNull())["j141"]
+    stocks = F.flatten(F.array_compact(details["stock"]))
+    order_days = first_present(details["j144"])
+    stock = first_present(stocks["j350"])
+    availability = first_present(details["j396"])
+    code = first_present(details["j141"])
     message = F.get(F.col("ms"), 0)
     return {
         "order_days": leading_int(order_days),
@@ -233,8 +242,8 @@ def rejection_reason() -> Column:
 
 def with_row_parts(raw: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Adds the shared first-match structs once, so later projections reuse them."""
-    return raw.withColumns({"_own_id": own_identifier(profile), "_title": first(
-        F.col("title"), lambda x: x["b202"] == F.lit("01"))})
+    return raw.withColumns({"_own_id": own_identifier(profile),
+                            "_title": first_with(F.col("title"), "b202", "01")})
 
 
 def normalize_products(raw: DataFrame, as_of: str | None = None, now: dt.datetime | None = None,
