@@ -1,9 +1,13 @@
 """Catalog feed jobs: reading parsed ONIX rows, normalizing, validating and merging.
 
 Per-row jobs return one row per distinct feed row (``feed_file``,
-``position``): exact repeats of a delivered file collapse after the narrow
-projection, so only the small output columns are shuffled. Merge jobs keep
-repeats, because each delivery is a step of the fold.
+``position``). Rows sharing that key are copies of one delivered file, and
+every output column is a deterministic function of the row, so the copies
+project to equal rows and ``distinct`` collapses them after the projection:
+only the output columns are shuffled, as a hash aggregate that Spark skips
+map-side when little collapses. (A keyed ``dropDuplicates`` would plan a
+sort-based aggregate over the wide string columns.) Merge jobs keep repeats,
+because each delivery is a step of the fold.
 """
 
 from __future__ import annotations
@@ -207,7 +211,7 @@ def _per_row(raw: DataFrame, cols: dict, profile: Profile = DEFAULT_PROFILE) ->
     parts = normalize.with_row_parts(raw, profile)
     return (parts.select("feed_file", "position", F.col("a001").alias("record_id"),
                          *[c.alias(n) for n, c in cols.items()])
-            .dropDuplicates(ROW_KEY))
+            .distinct())
 
 
 def resolve_identifiers(spark: SparkSession, root: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -219,7 +223,7 @@ def standardize_isbns(spark: SparkSession, root: str) -> DataFrame:
     """Every top-level ISBN-10 identifier with its EAN-13."""
     return (normalize.standardize_isbns(_feed(spark, root))
             .select("feed_file", "position", "idx", "isbn10", "ean")
-            .dropDuplicates(["feed_file", "position", "idx"]))
+            .distinct())
 
 
 def select_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -266,14 +270,14 @@ def attach_feed_metadata(spark: SparkSession, root: str, now: dt.datetime | None
     return (_feed(spark, root).select("feed_file", "position", F.col("a001").alias("record_id"),
                                       *[c.alias(n) for n, c in meta.items()])
             .select("feed_file", "position", "record_id", "feed_id", "version", "header_missing")
-            .dropDuplicates(ROW_KEY))
+            .distinct())
 
 
 def normalize_products(spark: SparkSession, root: str, as_of: str | None = None, now: dt.datetime | None = None,
                        profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """One flat, typed catalog row per distinct feed row, with its validation result."""
     rows = normalize.normalize_products(_feed(spark, root), as_of, now, profile)
-    return rows.drop("archive", "created_at", "updated_at").dropDuplicates(ROW_KEY)
+    return rows.drop("archive", "created_at", "updated_at").distinct()
 
 
 def validate_products(spark: SparkSession, root: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -282,10 +286,10 @@ def validate_products(spark: SparkSession, root: str, profile: Profile = DEFAULT
     reason = normalize.rejection_reason()
     checked = (parts.select("feed_file", "position", F.col("a001").alias("record_id"),
                             reason.isNull().alias("valid"), reason.alias("reason"))
-               .dropDuplicates(ROW_KEY))
+               .distinct())
     store = TableStore(spark, new_run_dir(spark, "feed-validation"))
     quarantine = parts.filter(reason.isNotNull()).withColumn("reason", reason).drop("_own_id", "_title")
-    store.write_side("quarantine", quarantine.dropDuplicates(ROW_KEY))
+    store.write_side("quarantine", quarantine.distinct())
     return checked
 
 
@@ -341,7 +345,7 @@ def ingest_catalog_feed(spark: SparkSession, root: str, now: dt.datetime | None
     now = now or normalize.utc_now()
     rows = normalize.normalize_products(_feed(spark, root), as_of, now, profile)
     store = TableStore(spark, new_run_dir(spark, "catalog"))
-    store.write_side("quarantine", rows.filter(~F.col("valid")).dropDuplicates(ROW_KEY))
+    store.write_side("quarantine", rows.filter(~F.col("valid")).distinct())
     merged = merge.upsert_catalog(read_table(spark, root, "product_store"), rows.filter(F.col("valid")), now)
     return store.publish("catalog", merged.select(*CATALOG_COLUMNS))
 
@@ -357,6 +361,6 @@ def initial_catalog_load(spark: SparkSession, root: str, archive: str | None = N
     empty = rows.filter(F.lit(False)).select(*CATALOG_COLUMNS)
     merged = merge.upsert_catalog(empty, rows.filter(F.col("valid")), now)
     store = TableStore(spark, new_run_dir(spark, "catalog"))
-    store.write_side("quarantine", rows.filter(~F.col("valid")).dropDuplicates(ROW_KEY))
+    store.write_side("quarantine", rows.filter(~F.col("valid")).distinct())
     return store.publish("catalog", merged.select(*CATALOG_COLUMNS))
 
