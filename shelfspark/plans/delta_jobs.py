@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import delta, render, rules
 from ..profile import DEFAULT_PROFILE, Profile
 from ..sources.tables import read_table
+from .catalog_jobs import CHECK_RULES_SQL
 
 ELIGIBLE_FORMS_SQL = "'BA','BB','BC','BG','BH','BI','BP','BZ','AC','DA','AI','VI','VO','ZE','DG','PC'"
 
@@ -134,6 +135,17 @@ FROM j ORDER BY record_id LIMIT 5
 """
 
 
+# Reference SQL (DuckDB) for staged products the next export skips because they fail a listing rule.
+EXPORT_REJECTS_SQL = f"""
+WITH staged AS ({RESOLVE_ACTIONS_SQL}),
+checked AS ({CHECK_RULES_SQL})
+SELECT s.record_id, s.action, coalesce(l.action <> 'delete', false) AS live, c.failed
+FROM staged s
+JOIN checked c ON c.record_id = s.record_id
+LEFT JOIN listings l ON l.custom_seller_identifier = s.record_id
+WHERE NOT c.passes
+"""
+
 def _since(spark: SparkSession, root: str, since) -> dt.datetime:
     if since is not None:
         return since
@@ -156,6 +168,16 @@ def export_delta_actions(spark: SparkSession, root: str, since=None, profile: Pr
         "quantity", "price_cents", "vat", "transport_time")
 
 
+def export_rejects(spark: SparkSession, root: str, since=None, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Staged products that the next export skips because they fail a listing rule.
+
+    Such a product is neither sent nor withdrawn: a live listing (``live``)
+    stays on the marketplace unchanged even when the staged action is a
+    delete. ``failed`` names the rules in rule order.
+    """
+    checked = rules.check_rules(staged_products(spark, root, since, profile), profile)
+    return checked.filter(~F.col("passes")).select("record_id", "action", "live", "failed")
+
 def select_delta(spark: SparkSession, root: str, since=None, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Changed products staged as create, update or delete (``since`` defaults to the watermark)."""
     return staged_products(spark, root, since, profile).select("record_id", "ean", "staged_action")

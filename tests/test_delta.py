@@ -23,6 +23,7 @@ CASES = [
     ("export_watermark", delta_jobs.export_watermark, delta_jobs.EXPORT_WATERMARK_SQL),
     ("export_run_report", delta_jobs.export_run_report, delta_jobs.EXPORT_RUN_REPORT_SQL),
     ("export_preview", delta_jobs.export_preview, delta_jobs.EXPORT_PREVIEW_SQL),
+    ("export_rejects", delta_jobs.export_rejects, delta_jobs.EXPORT_REJECTS_SQL),
 ]
 
 
@@ -33,6 +34,24 @@ def test_matches_reference_sql(spark, name, job, sql, scale):
     assert_matches_sql(job(spark, folder), folder, sql)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rejects_over_the_whole_catalog(spark, scale):
+    """With no counted export run every product is staged, so the rejects cover the whole catalog."""
+    import duckdb
+
+    from .conftest import sorted_rows
+
+    folder = sf_dir(scale)
+    got = delta_jobs.export_rejects(spark, folder, since=delta.EPOCH)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in ("product_store", "listings"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    con.execute(f"CREATE VIEW export_runs AS SELECT * FROM read_parquet('{folder}/export_runs.parquet') WHERE false")
+    want = sorted_rows(con.execute(delta_jobs.EXPORT_REJECTS_SQL).fetchall())
+    assert sorted_rows(got.collect()) == want
+
+
 def test_all_three_actions_at_smallest_scale(spark):
     actions = {r["action"] for r in delta_jobs.export_delta_actions(spark, sf_dir("sf0.001")).collect()}
     assert actions == {"create", "", "delete"}
