@@ -283,3 +283,19 @@ def test_as_written_mode_skips_conversion_and_fallbacks(spark):
         if code and len(code) == 5 and code.endswith("0"):
             code = code[:4]
         assert r["subject"] == lead_int(code)
+
+
+def test_replaying_the_feed_changes_nothing(spark):
+    """Folding the same feed rows into the merged catalog again keeps every row: equal versions keep the current one."""
+    from shelfspark.operators import merge, normalize
+    from shelfspark.operators.normalize import CATALOG_COLUMNS
+    from shelfspark.sources.tables import read_table
+
+    folder = sf_dir("odd")
+    rows = normalize.normalize_products(read_table(spark, folder, "onix_products"), AS_OF, NOW).filter("valid")
+    merged = merge.upsert_catalog(read_table(spark, folder, "product_store"), rows, NOW).select(*CATALOG_COLUMNS)
+    merged = merged.cache()
+    again = merge.upsert_catalog(merged, rows, NOW)
+    assert again.filter("replaced").count() == 0
+    assert sorted(tuple(r) for r in again.select(*CATALOG_COLUMNS).collect()) == \
+        sorted(tuple(r) for r in merged.collect())
