@@ -190,21 +190,18 @@ def current_price(as_of: str, profile: Profile = DEFAULT_PROFILE) -> Column:
     or not before it; dates compare as strings. The latest start wins, absent
     starts rank last, and ties go to document order.
     """
-    details = _supply_entries()
-    prices = F.flatten(F.transform(details, lambda d: F.coalesce(d["price"], F.array())))
+    prices = F.flatten(F.array_compact(_supply_entries()["price"]))
     day = F.lit(as_of)
-    valid = F.filter(
-        F.transform(prices, lambda p, i: F.struct(
-            p["j161"].isNotNull().alias("dated"), p["j161"].alias("start"), (-i).alias("neg_pos"),
-            p["j151"].alias("amount"), p["j148"].alias("type"), p["j267"].alias("discount"),
-            p["j153"].alias("tax"), p["j152"].alias("currency"), p["b251"].alias("country"),
-            p["j162"].alias("until"))),
-        lambda c: (c["type"].isin(*profile.price_types)
-                   & (c["currency"] == F.lit(profile.currency))
-                   & (c["country"] == F.lit(profile.country))
-                   & (c["start"].isNull() | (c["start"] <= day))
-                   & (c["until"].isNull() | (c["until"] >= day))))
-    return F.array_max(valid)
+    candidates = F.filter(prices, lambda p: (p["j148"].isin(*profile.price_types)
+                                             & (p["j152"] == F.lit(profile.currency))
+                                             & (p["b251"] == F.lit(profile.country))
+                                             & (p["j161"].isNull() | (p["j161"] <= day))
+                                             & (p["j162"].isNull() | (p["j162"] >= day))))
+    # Filtering keeps document order, so the index within the candidates still breaks ties by it.
+    ranked = F.transform(candidates, lambda p, i: F.struct(
+        p["j161"].isNotNull().alias("dated"), p["j161"].alias("start"), (-i).alias("neg_pos"),
+        p["j151"].alias("amount"), p["j148"].alias("type"), p["j267"].alias("discount"), p["j153"].alias("tax")))
+    return F.array_max(ranked)
 
 
 def price_columns(as_of: str, profile: Profile = DEFAULT_PROFILE) -> dict[str, Column]:
