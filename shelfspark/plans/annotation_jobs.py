@@ -103,9 +103,9 @@ SELECT path, ean FROM c
 WHERE ean <> '' AND NOT EXISTS (SELECT 1 FROM listings l WHERE l.gtin = c.ean)
 """
 
-# Reference SQL (DuckDB) for the catalog image URLs after applying the media manifests, default placeholders.
-INGEST_MEDIA_FEED_SQL = f"""
-WITH e AS (SELECT DISTINCT archive, position, docid, link FROM media_manifests),
+# The per-docid media patches as DuckDB CTEs (e, l, r, best, latest, v), default placeholders.
+_MEDIA_PATCH_CTES = f"""
+e AS (SELECT DISTINCT archive, position, docid, link FROM media_manifests),
 l AS (SELECT archive, position, docid, unnest(link) AS l, unnest(range(len(link))) AS idx FROM e),
 r AS (
   SELECT archive, position, docid, l.type AS type, l.url AS url, idx,
@@ -125,7 +125,12 @@ v AS (
          max(url) FILTER (WHERE type = 'ABILD') AS extra, bool_or(type = 'ABILD') AS has_extra,
          max(url) FILTER (WHERE type = 'RUECK') AS back, bool_or(type = 'RUECK') AS has_back
   FROM latest GROUP BY docid
-),
+)
+"""
+
+# Reference SQL (DuckDB) for the catalog image URLs after applying the media manifests, default placeholders.
+INGEST_MEDIA_FEED_SQL = f"""
+WITH {_MEDIA_PATCH_CTES},
 o AS (
   SELECT p.record_id, p.front_url AS old_front, p.extra_url AS old_extra, p.back_url AS old_back,
          CASE WHEN v.has_front THEN v.front ELSE p.front_url END AS front_url,
@@ -139,6 +144,23 @@ SELECT record_id, front_url, extra_url, back_url,
 FROM o
 """
 
+# Reference SQL (DuckDB) for the outcome of each media patch against the catalog.
+MEDIA_PATCH_REPORT_SQL = f"""
+WITH {_MEDIA_PATCH_CTES},
+o AS (
+  SELECT v.docid, v.front AS front_url, v.extra AS extra_url, v.back AS back_url, p.record_id IS NOT NULL AS found,
+         coalesce(v.front, p.front_url) IS DISTINCT FROM p.front_url
+         OR coalesce(v.extra, p.extra_url) IS DISTINCT FROM p.extra_url
+         OR coalesce(v.back, p.back_url) IS DISTINCT FROM p.back_url AS changed
+  FROM v LEFT JOIN product_store p ON p.record_id = v.docid
+)
+SELECT docid, any_value(front_url) AS front_url, any_value(extra_url) AS extra_url, any_value(back_url) AS back_url,
+       CASE WHEN NOT bool_or(found) THEN 'no_product' WHEN bool_or(changed) THEN 'changed' ELSE 'unchanged' END
+         AS outcome
+FROM o GROUP BY docid
+"""
+
+
 def _now(now):
     return now or dt.datetime.now(dt.timezone.utc)
 
@@ -205,6 +227,19 @@ def ingest_media_feed(spark: SparkSession, root: str, base_url: str = DEFAULT_ME
     return published.select("record_id", "front_url", "extra_url", "back_url", "changed")
 
 
+def media_patch_report(spark: SparkSession, root: str, base_url: str = DEFAULT_MEDIA_BASE_URL,
+                       user: str = DEFAULT_MEDIA_USER, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Audit of a media import: per manifest docid the URLs it brings and whether they change the catalog.
+
+    Outcomes are ``changed``, ``unchanged`` (the catalog already holds those
+    URLs) and ``no_product`` (no catalog row has that record id, so the
+    import skips it). Nothing is published.
+    """
+    links = media.read_media_links(read_table(spark, root, "media_manifests"), base_url, user)
+    patches = media.media_patches(media.best_media(links, profile), profile)
+    return media.patch_outcomes(read_table(spark, root, "product_store"), patches, profile)
+
+
 def ingest_image_files(spark: SparkSession, root: str) -> DataFrame:
     """Store images under EAN-sharded paths (later members win), partitioned by shard; report non-images."""
     files = read_table(spark, root, "image_files")

@@ -20,6 +20,7 @@ SQL_CASES = [
     ("resolve_images", jobs.resolve_images, jobs.RESOLVE_IMAGES_SQL),
     ("find_orphan_media", jobs.find_orphan_media, jobs.FIND_ORPHAN_MEDIA_SQL),
     ("ingest_media_feed", jobs.ingest_media_feed, jobs.INGEST_MEDIA_FEED_SQL),
+    ("media_patch_report", jobs.media_patch_report, jobs.MEDIA_PATCH_REPORT_SQL),
 ]
 
 
@@ -116,3 +117,31 @@ def test_orphans_and_images(spark):
 def test_render_content_runs(spark):
     rows = jobs.render_content(spark, sf_dir("sf0.001")).collect()
     assert rows and all(r["content"] is not None and not r["content"].startswith(" ") for r in rows)
+
+
+def test_patch_outcomes_cover_each_case(spark):
+    from shelfspark.sources.media import patch_outcomes
+
+    catalog = spark.createDataFrame([
+        ("same", "f1", None, None),
+        ("new", "f1", "x1", None),
+        ("twice", "f1", None, None),
+        ("twice", "f2", None, None),
+        ("untouched", None, None, None),
+    ], "record_id string, front_url string, extra_url string, back_url string")
+    patches = spark.createDataFrame([
+        ("same", "f1", None, None),
+        ("new", None, "x2", None),
+        ("twice", "f1", None, None),
+        ("missing", "f9", None, None),
+        (None, "f8", None, None),
+    ], "docid string, front_url string, extra_url string, back_url string")
+    got = {r["docid"]: (r["front_url"], r["extra_url"], r["back_url"], r["outcome"])
+           for r in patch_outcomes(catalog, patches).collect()}
+    assert got == {
+        "same": ("f1", None, None, "unchanged"),
+        "new": (None, "x2", None, "changed"),
+        "twice": ("f1", None, None, "changed"),
+        "missing": ("f9", None, None, "no_product"),
+        None: ("f8", None, None, "no_product"),
+    }
