@@ -189,6 +189,19 @@ def ingest_description_feed(spark: SparkSession, root: str) -> DataFrame:
     return store.publish("descriptions", html.latest_descriptions(extracted))
 
 
+def description_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Description documents the import sets aside, with the reason, for auditing the import.
+
+    ``internal`` documents carry the internal-item marker and are dropped;
+    ``no_ean`` documents name no EAN and go to quarantine.
+    """
+    extracted = html.extract_descriptions(read_table(spark, root, "description_pages"))
+    reason = (F.when(F.col("status") == html.STATUS_DROPPED, F.lit("internal"))
+              .when(F.col("status") == html.STATUS_QUARANTINE, F.lit("no_ean")))
+    return (extracted.filter(F.col("status") != html.STATUS_OK)
+            .select("archive", "position", "member", reason.alias("reason")))
+
+
 def attach_descriptions(spark: SparkSession, root: str) -> DataFrame:
     """The current long description of each catalog product, by EAN."""
     catalog = read_table(spark, root, "product_store").select("record_id", "ean")

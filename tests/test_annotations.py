@@ -145,3 +145,17 @@ def test_patch_outcomes_cover_each_case(spark):
         "missing": ("f9", None, None, "no_product"),
         None: ("f8", None, None, "no_product"),
     }
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_description_quarantine_matches_model(spark, scale):
+    folder = sf_dir(scale)
+    reasons = {"dropped": "internal", "quarantine": "no_ean"}
+    want = {}
+    for page in pq.read_table(f"{folder}/description_pages.parquet").to_pylist():
+        status = parse_description(page["html"])[0]
+        if status in reasons:
+            want[(page["archive"], page["position"])] = (page["member"], reasons[status])
+    rows = jobs.description_quarantine(spark, folder).collect()
+    assert len(rows) == len(want)
+    assert {(r["archive"], r["position"]): (r["member"], r["reason"]) for r in rows} == want
