@@ -167,3 +167,22 @@ def test_rollback_revives_deletes_unless_as_written(spark):
 
     assert actions(Profile()) == {"b": "", "c": "", "d": "delete", "e": "create"}
     assert actions(Profile(literal=True)) == {"b": "delete", "c": "", "d": "delete", "e": "create"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_second_export_without_catalog_change_stages_nothing(spark, scratch_dir, scale):
+    from shelfspark.sources.tables import TABLES, read_table, table_path
+
+    folder = sf_dir(scale)
+    now = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    first = export_jobs.export_delta(spark, folder).count()
+    assert first > 0
+    listings = export_jobs.apply_export(spark, folder, now=now, date="2030-01-01")
+    run_dir = os.path.dirname(os.path.dirname(os.path.dirname(listings.inputFiles()[0].removeprefix("file:"))))
+    runs_dir = os.path.join(run_dir, "export_runs")
+    runs = spark.read.parquet(os.path.join(runs_dir, os.listdir(runs_dir)[0]))
+    assert runs.count() == read_table(spark, folder, "export_runs").count() + 1
+    for name in TABLES:
+        df = {"listings": listings, "export_runs": runs}.get(name) or read_table(spark, folder, name)
+        df.write.parquet(table_path(scratch_dir, name))
+    assert export_jobs.export_delta(spark, scratch_dir).count() == 0
