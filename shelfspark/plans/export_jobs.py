@@ -106,6 +106,16 @@ def export_delta(spark: SparkSession, root: str, since=None, profile: Profile =
                                  profile)
 
 
+def listing_diff(spark: SparkSession, root: str, since=None, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Fields whose rendered value the next export changes, per listing, to review an update before it goes out.
+
+    One row per listing key and differing field with the stored and the
+    upcoming value as text; listings the export creates are not listed.
+    """
+    return listing_ops.listing_diff(read_table(spark, root, "listings"), export_delta(spark, root, since, profile),
+                                    profile)
+
+
 def build_listings(spark: SparkSession, root: str, since=delta.EPOCH, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """The 24-field listing row per staged product (every product changed after ``since``)."""
     catalog = read_table(spark, root, "product_store")

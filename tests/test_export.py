@@ -186,3 +186,49 @@ def test_second_export_without_catalog_change_stages_nothing(spark, scratch_dir,
         df = {"listings": listings, "export_runs": runs}.get(name) or read_table(spark, folder, name)
         df.write.parquet(table_path(scratch_dir, name))
     assert export_jobs.export_delta(spark, scratch_dir).count() == 0
+
+
+def _as_text(value):
+    if value is None:
+        return None
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    return str(value)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_listing_diff_matches_field_by_field_model(spark, scale):
+    folder = sf_dir(scale)
+    upcoming = render.cast_listing_types(export_jobs.export_delta(spark, folder)).collect()
+    stored = pq.read_table(f"{folder}/listings.parquet").to_pylist()
+    fields = [f for f in render.LISTING_TYPES if f != "custom_seller_identifier"]
+    want = set()
+    for new in upcoming:
+        for old in stored:
+            if old["custom_seller_identifier"] != new["custom_seller_identifier"]:
+                continue
+            for f in fields:
+                if _as_text(old[f]) != _as_text(new[f]):
+                    want.add((new["custom_seller_identifier"], f, _as_text(old[f]), _as_text(new[f])))
+    rows = export_jobs.listing_diff(spark, folder).collect()
+    assert len(rows) == len(want) and want
+    assert {tuple(r) for r in rows} == want
+
+
+def test_listing_diff_on_built_rows(spark):
+    from shelfspark.operators.listings import listing_diff
+
+    columns = ", ".join(f"{name} {kind}" for name, kind in render.LISTING_TYPES.items())
+    base = {name: None for name in render.LISTING_TYPES}
+    rows = [
+        {**base, "custom_seller_identifier": "a", "title": "T", "quantity": 3, "unified_transport": True},
+        {**base, "custom_seller_identifier": "b", "title": "U"},
+    ]
+    stored = spark.createDataFrame([tuple(r.values()) for r in rows], columns)
+    upcoming = spark.createDataFrame([tuple(r.values()) for r in [
+        {**rows[0], "quantity": 4, "unified_transport": None},
+        {**rows[1]},
+        {**base, "custom_seller_identifier": "c", "title": "new listing"},
+    ]], columns)
+    got = {tuple(r) for r in listing_diff(stored, upcoming).collect()}
+    assert got == {("a", "quantity", "3", "4"), ("a", "unified_transport", "true", None)}
