@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import jaccard, packing
+from . import jaccard, packing, passages
 
 
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -22,3 +22,9 @@ def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard index of 0.9 or more on three-word shingles."""
     return jaccard.similar_documents(read_table(spark, sf_dir, "documents"), shingle=3, percent=90)
+
+
+def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the 50-word passages that an earlier document holds; the kept text as a digest."""
+    kept = passages.remove_repeated_passages(read_table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
