@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..session import shared_dir
 
 #: Rows numbered together in one task.
-SLICE_ROWS = 200_000
+SLICE_ROWS = 20_000
 
 
 def curve_place(cell: Sequence[int], bits: int) -> int:
@@ -74,15 +74,17 @@ def shard_rows(rows: DataFrame, key: str, dimensions: Sequence[Column], shards:
         cell = cell * (1 << bits) + code
     placed = rows.drop("shard", "slot").withColumn("_place", F.get(places, cell)).checkpoint()
     total = placed.count()
-    part = F.pmod(F.xxhash64(F.col(key)), F.lit(-(-total // SLICE_ROWS) or 1)).cast("int")
-    placed = placed.withColumn("_part", part)
-    counts = placed.groupBy("_place", "_part").agg(F.count("*").alias("_rows"))
+    # At most one row per cell of the grid, so these go to every task. A full cell is numbered in several parts.
+    per_place = placed.groupBy("_place").agg(F.count("*").alias("_rows"))
+    earlier = Window.orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    per_place = per_place.select("_place", F.ceil(F.col("_rows") / SLICE_ROWS).alias("_parts"),
+                                 F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    placed = placed.join(F.broadcast(per_place), "_place").withColumn(
+        "_part", F.pmod(F.xxhash64(F.col(key)), F.col("_parts"))).drop("_parts")
     earlier = Window.partitionBy("_place").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    per_place = counts.groupBy("_place").agg(F.sum("_rows").alias("_rows"))
-    before = per_place.select("_place", F.coalesce(F.sum("_rows").over(
-        Window.orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
-    firsts = counts.select("_place", "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_first")).join(
-        before, "_place").select("_place", "_part", (F.col("_first") + F.col("_before")).alias("_first"))
+    firsts = placed.groupBy("_place", "_part", "_before").agg(F.count("*").alias("_rows")).select(
+        "_place", "_part", (F.col("_before") + F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).alias("_first"))
+    placed = placed.drop("_before")
     within = Window.partitionBy("_place", "_part").orderBy(F.xxhash64(F.col(key)), F.col(key))
     numbered = placed.withColumn("_row", F.row_number().over(within) - 1).join(firsts, ["_place", "_part"])
     at = F.col("_row") + F.col("_first")

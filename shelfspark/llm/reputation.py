@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -59,13 +61,14 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame, sureness: float = 1.6
     domain's estimate, else its suffix's, else the overall one. Without any
     outcome all shares are 0.
     """
+    shared_dir(hosts.sparkSession)
     labels = F.split("host", r"\.")
     names = [F.col("host"), F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), "."),
              F.element_at(labels, -1)]
     levels = ["host", "domain", "suffix"]
     known = (outcomes.where("is_bad is not null and host is not null").groupBy("host")
              .agg(F.count("*").alias("pages"), F.sum(F.col("is_bad").cast("int")).alias("bad"))
-             .select("pages", "bad", *(n.alias(level) for n, level in zip(names, levels, strict=True))))
+             .select("pages", "bad", *(n.alias(level) for n, level in zip(names, levels, strict=True))).checkpoint())
     total = known.agg(F.sum("bad"), F.sum("pages")).first()
     overall = (total[0] or 0) / (total[1] or 1)
     result = hosts.where("host is not null").select("host").distinct().select(

@@ -20,7 +20,7 @@ RULES = {
     "repeated_windows": "100 * n_repeat_words > 50 * n_words",
     "odd_word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
     "many_symbols": "10 * n_symbols > 3 * n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "repeated_lines": "n_dup_lines > 2 and 10 * n_dup_lines > 3 * n_lines",
 }
 
 #: Policy version to the rules that reject a document.
