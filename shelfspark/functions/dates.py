@@ -7,6 +7,7 @@ such as a 30th of February give NULL instead of failing the query.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -35,3 +36,17 @@ def month_year_label(col: Column, month_names: Sequence[str]) -> Column:
     return (F.when(valid6, label6)
             .when(eight.isNotNull(), label8)
             .otherwise(F.lit("")))
+
+
+def _utc(now: dt.datetime) -> dt.datetime:
+    """A time without a zone counts as UTC, whatever zone this process runs in."""
+    return now.astimezone(dt.timezone.utc) if now.tzinfo else now.replace(tzinfo=dt.timezone.utc)
+
+
+def utc_timestamp(now: dt.datetime) -> Column:
+    return F.lit(_utc(now))
+
+
+def utc_timestamp_ntz(now: dt.datetime) -> Column:
+    """The UTC wall clock as a timestamp without a zone."""
+    return F.lit(_utc(now).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -18,7 +18,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import compact_midnight_or
+from ..functions.dates import compact_midnight_or, utc_timestamp_ntz
 from ..functions.isbn import isbn10_to_ean
 from ..functions.text import before_first, leading_int
 from ..profile import DEFAULT_PROFILE, Profile
@@ -92,11 +92,6 @@ def standardize_isbns(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- descriptive fields
 
-def title_column() -> Column:
-    """Text of the first title of type 01, exactly as given."""
-    return first_with(F.col("title"), "b202", "01")["b203"]
-
-
 def author_column() -> Column:
     """First usable A01 contributor: a plain name at any length, or an inverted name under 100 bytes."""
     authors = F.filter(F.col("contributor"), lambda x: x["b035"] == F.lit("A01"))
@@ -221,7 +216,7 @@ def feed_metadata_columns(now: dt.datetime) -> dict[str, Column]:
     """``feed_id`` (file name up to the first dot), ``version`` (header date at midnight, else ``now``)."""
     return {
         "feed_id": before_first(F.col("feed_file"), "."),
-        "version": compact_midnight_or(F.col("m182"), F.lit(now).cast("timestamp_ntz")),
+        "version": compact_midnight_or(F.col("m182"), utc_timestamp_ntz(now)),
         "header_missing": F.col("m182").isNull(),
     }
 

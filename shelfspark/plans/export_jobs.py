@@ -90,20 +90,38 @@ def enrich_for_listing(spark: SparkSession, root: str, products: DataFrame,
     return enrich.resolve_images(with_text, stored_image_paths(spark, root), None, profile)
 
 
-def exportable(spark: SparkSession, root: str, since, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+def current_table(spark: SparkSession, root: str, name: str, store: TableStore | None = None) -> DataFrame:
+    """The store's current version of a state table; the given table until there is one."""
+    current = store.read(name) if store else None
+    return current if current is not None else read_table(spark, root, name)
+
+
+def staged_products(spark: SparkSession, root: str, since, profile: Profile = DEFAULT_PROFILE,
+                    store: TableStore | None = None) -> DataFrame:
+    """Products staged since the watermark with their final action and the listing rules they fail."""
+    staged = delta.select_delta(read_table(spark, root, "product_store"), current_table(spark, root, "listings", store),
+                                since, profile)
+    return rules.check_rules(delta.resolve_actions(staged, profile), profile)
+
+
+def exportable(spark: SparkSession, root: str, since, profile: Profile = DEFAULT_PROFILE,
+               store: TableStore | None = None) -> DataFrame:
     """Staged products with their final action that pass every listing rule."""
-    catalog = read_table(spark, root, "product_store")
-    staged = delta.resolve_actions(delta.select_delta(catalog, read_table(spark, root, "listings"), since, profile),
-                                   profile)
-    return rules.check_rules(staged, profile).filter(F.col("passes"))
+    return staged_products(spark, root, since, profile, store).filter(F.col("passes"))
+
 
+def export_delta(spark: SparkSession, root: str, since=None, profile: Profile = DEFAULT_PROFILE,
+                 store: TableStore | None = None, skip: int = 0) -> DataFrame:
+    """Rendered listing rows for every product to create, update or delete since the last export.
 
-def export_delta(spark: SparkSession, root: str, since=None, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Rendered listing rows for every product to create, update or delete since the last export."""
+    ``skip`` leaves out that many products, the first by record id, to go on with an export that broke off.
+    """
     if since is None:
-        since = delta.watermark_value(read_table(spark, root, "export_runs"))
-    return render.build_listings(enrich_for_listing(spark, root, exportable(spark, root, since, profile), profile),
-                                 profile)
+        since = delta.watermark_value(current_table(spark, root, "export_runs", store))
+    products = exportable(spark, root, since, profile, store)
+    if skip:
+        products = products.join(products.select("record_id").orderBy("record_id").limit(skip), "record_id", "left_anti")
+    return render.build_listings(enrich_for_listing(spark, root, products, profile), profile)
 
 
 def listing_diff(spark: SparkSession, root: str, since=None, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -159,43 +177,68 @@ def reexport_products(spark: SparkSession, root: str, profile: Profile = DEFAULT
 
 
 def apply_export(spark: SparkSession, root: str, now: dt.datetime | None = None, date: str | None = None,
-                 profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Run the export: write CSV chunks and archives, publish the new listings and the run log entry."""
+                 profile: Profile = DEFAULT_PROFILE, store: TableStore | None = None) -> DataFrame:
+    """Run the export: write CSV chunks and archives, publish the new listings and the run log entry.
+
+    With a ``store``, the run goes on from the listings and the run log that
+    the last run left there. A run with nothing to export is logged with count 0 and no file.
+    """
     now = _now(now)
-    runs = read_table(spark, root, "export_runs")
-    since = delta.watermark_value(runs)
     out = new_run_dir(spark, "export")
-    store = TableStore(spark, out)
-    exported = store.publish("exported", render.cast_listing_types(export_delta(spark, root, since, profile), profile))
+    store = store or TableStore(spark, out)
+    runs = current_table(spark, root, "export_runs", store)
+    listings = current_table(spark, root, "listings", store)
+    rows = export_delta(spark, root, delta.watermark_value(runs), profile, store)
+    exported = store.publish("exported", render.cast_listing_types(rows, profile))
     files = listing_csv.write_listing_csv(exported, f"{out}/csv", date or _today(), profile.export_chunk_rows,
                                           profile).collect()
-    listing_csv.pack_archives(spark, f"{out}/csv", f"{out}/zip").collect()
-    listings = read_table(spark, root, "listings")
-    new_listings = store.publish("listings", listing_ops.apply_export(listings, exported, now, profile))
-    written = sum(f["row_count"] for f in files)
+    packed = listing_csv.pack_archives(spark, f"{out}/csv", f"{out}/zip").collect() if files else []
     next_id = runs.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
     run_row = spark.createDataFrame(
-        [(next_id, written, f"Export-{date or _today()}.zip", now, dt.datetime.now(dt.timezone.utc),
-          dt.datetime.now(dt.timezone.utc))],
+        [(next_id, sum(f["row_count"] for f in files), ",".join(sorted(p["archive"] for p in packed)), now,
+          dt.datetime.now(dt.timezone.utc), dt.datetime.now(dt.timezone.utc))],
         "id bigint, number_of_products bigint, export_file string, created_at timestamp, updated_at timestamp, "
         "finished_at timestamp")
-    store.publish("export_runs", runs.unionByName(run_row))
-    return new_listings
+    return store.publish_together({"listings": listing_ops.apply_export(listings, exported, now, profile),
+                                   "export_runs": runs.unionByName(run_row)})["listings"]
 
 
-def rollback_export(spark: SparkSession, root: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+def export_cycle(spark: SparkSession, root: str, now: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc),
+                 profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Two exports an hour apart on one store, with what each staged, wrote and skipped.
+
+    Shows that an export takes up every change once: with no catalog change in
+    between, the second run stages nothing.
+    """
+    store = TableStore(spark, new_run_dir(spark, "export-cycle"))
+    result = None
+    for run in (1, 2):
+        since = delta.export_watermark(current_table(spark, root, "export_runs", store)).first()["since"]
+        staged = staged_products(spark, root, since, profile, store)
+        written = {name: F.count_if(F.col("passes") & (F.col("action") == action)).alias(name)
+                   for name, action in (("created", "create"), ("updated", ""), ("deleted", "delete"))}
+        counts = staged.agg(F.count("*").alias("staged"), *written.values(), F.count_if(~F.col("passes")).alias("skipped")).first()
+        listings = apply_export(spark, root, now + dt.timedelta(hours=run - 1), profile=profile, store=store)
+        row = listings.agg(F.count_if(delta.live_listing(F.col("action"))).alias("live")).select(
+            F.lit(run).alias("run"), F.lit(since).alias("since"), *(F.lit(n).cast("long").alias(c) for c, n in counts.asDict().items()),
+            "live")
+        result = row if result is None else result.unionByName(row)
+    return result
+
+
+def rollback_export(spark: SparkSession, root: str, profile: Profile = DEFAULT_PROFILE,
+                    store: TableStore | None = None) -> DataFrame:
     """Undo the latest export run in the listings; publish the listings and the run log without it."""
-    runs = read_table(spark, root, "export_runs")
+    store = store or TableStore(spark, new_run_dir(spark, "rollback"))
+    runs = current_table(spark, root, "export_runs", store)
     latest = runs.agg(F.max(F.struct("created_at", "id")).alias("w")).first()["w"]
-    listings = read_table(spark, root, "listings")
-    store = TableStore(spark, new_run_dir(spark, "rollback"))
+    listings = current_table(spark, root, "listings", store)
     if latest is None:
         rolled = listings.withColumn("rolled_back", F.lit(False))
     else:
         rolled = listing_ops.rollback_export(listings, latest["created_at"], profile)
         runs = runs.filter(F.col("id") != latest["id"])
-    published = store.publish("listings", rolled)
-    store.publish("export_runs", runs)
+    published = store.publish_together({"listings": rolled, "export_runs": runs})["listings"]
     return published.select("custom_seller_identifier", "action", "rolled_back")
 
 

@@ -196,7 +196,7 @@ class Profile:
     fragment_templates: MappingProxyType = FRAGMENT_TEMPLATES
     title_max_bytes: int = 200
     description_max_bytes: int = 9000
-    cover_base_url: str = "http://10.0.0.4/media/"
+    cover_base_url: str = "http://media.example.com/"
     # media manifests
     media_sizes: tuple = ("original", "xl", "large", "middle", "small")
     media_types: MappingProxyType = field(

@@ -8,6 +8,8 @@ same deterministic file names.
 
 from __future__ import annotations
 
+import re
+
 from pyarrow import fs
 
 
@@ -17,14 +19,14 @@ def resolve(uri: str) -> tuple[fs.FileSystem, str]:
         return fs.LocalFileSystem(), uri[len("file:"):].replace("///", "/").replace("//", "/")
     if "://" not in uri:
         return fs.LocalFileSystem(), uri
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
 def write_bytes(folder_uri: str, name: str, data: bytes, overwrite: bool = True) -> str:
-    """Write ``data`` as ``<folder>/<name>``; refuses an existing file unless ``overwrite``."""
+    """Write ``data`` as ``<folder>/<name>`` (the name may hold subfolders); refuses an existing file unless ``overwrite``."""
     filesystem, folder = resolve(folder_uri)
-    filesystem.create_dir(folder, recursive=True)
     path = f"{folder.rstrip('/')}/{name}"
+    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
     if not overwrite and filesystem.get_file_info(path).type != fs.FileType.NotFound:
         raise FileExistsError(path)
     with filesystem.open_output_stream(path) as out:

@@ -59,16 +59,22 @@ class TableStore:
     def publish(self, table: str, df: DataFrame, tag: str | None = None, partition_by: list[str] | None = None
                 ) -> DataFrame:
         """Write ``df`` as a new version of ``table``, make it current, and return it read back."""
+        return self.publish_together({table: df}, tag, partition_by)[table]
+
+    def publish_together(self, tables: dict[str, DataFrame], tag: str | None = None,
+                         partition_by: list[str] | None = None) -> dict[str, DataFrame]:
+        """Write new versions of several tables and make them current in one step, or none of them."""
         tag = tag or uuid.uuid4().hex
-        path = f"{self.root}/{table}/v-{tag}"
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        entry = self.spark.createDataFrame(
-            [(table, path, tag, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(f"{self.root}/_log")
-        return self.spark.read.parquet(path)
+        paths = {table: f"{self.root}/{table}/v-{tag}" for table in tables}
+        for table, df in tables.items():
+            writer = df.write.mode("overwrite")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(paths[table])
+        now = dt.datetime.now(dt.timezone.utc)
+        entries = self.spark.createDataFrame([(table, path, tag, now) for table, path in paths.items()], LOG_SCHEMA)
+        entries.coalesce(1).write.mode("append").json(f"{self.root}/_log")
+        return {table: self.spark.read.parquet(path) for table, path in paths.items()}
 
     def write_side(self, name: str, df: DataFrame, fmt: str = "parquet") -> str:
         """Write a side output (quarantine, report) once, to a fresh folder; returns its path."""

@@ -108,7 +108,7 @@ def test_orphans_and_images(spark):
     images = {r["record_id"]: r for r in jobs.resolve_images(spark, folder).collect()}
     for row in pq.read_table(f"{folder}/product_store.parquet").to_pylist():
         r = images[row["record_id"]]
-        want_cover = row["front_url"] or ("http://10.0.0.4/media/" + row["record_id"] + ".jpg"
+        want_cover = row["front_url"] or ("http://media.example.com/" + row["record_id"] + ".jpg"
                                           if row["record_id"] + ".jpg" in stored else "")
         assert r["cover_url"] == want_cover
         assert r["second_url"] == (row["back_url"] or row["extra_url"] or None)
