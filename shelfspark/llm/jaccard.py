@@ -15,6 +15,7 @@ No step lists the pairs of a group, and a frequent shingle alone makes no candid
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,8 +29,8 @@ from .arrow import deal, slices, unpack
 from .components import connected_components
 from .words import mix, shingle_set, word_hashes
 
-#: Sets of one family that are compared in one task; larger families take several.
-FAMILY_BLOCK = 1024
+#: Tokens of one family that are compared in one task; larger families take several.
+FAMILY_TOKENS = 1 << 21
 _GROUP = 16
 
 
@@ -153,15 +154,20 @@ def family_links(ids: list, sets: list[np.ndarray], percent: int, side: list[int
 def _verified(docs: DataFrame, families: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links between similar sets of the same family."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = families.groupBy("family").agg(F.ceil(F.count("*") / FAMILY_BLOCK).alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    placed = (families.join(blocks, "family").select("doc_id", "family", "blocks", block.alias("block"), other)
-              .select("doc_id", "family", "block",
-                      F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                      F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(buckets)))
-                      .otherwise(F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other")))
-                      .alias("task")))
+    whole = families.groupBy("family").agg((F.sum("n_shingles") <= FAMILY_TOKENS).alias("small"))
+    # Sets more than one band apart differ too much in size to be similar.
+    band = F.when(F.col("small"), 0).otherwise(F.floor(F.log("n_shingles") / math.log(100 / percent)))
+    members = families.join(whole, "family").withColumn("band", band.cast("long"))
+    slots = members.groupBy("family", "band").agg(F.ceil(F.sum("n_shingles") / FAMILY_TOKENS).alias("slots"))
+    members = members.join(slots, ["family", "band"]).withColumn(
+        "cell", F.col("band") * (1 << 32) + F.pmod(F.xxhash64("doc_id"), F.col("slots")))
+    cells = members.select("family", "small", "band", "cell").distinct()
+    pairs = cells.alias("l").join(cells.alias("h"), F.expr("l.family = h.family and l.cell <= h.cell and h.band - l.band <= 1"))
+    pairs = pairs.select("l.family", F.col("l.cell").alias("low"), F.col("h.cell").alias("high"),
+                         F.when(F.col("l.small"), F.pmod(F.xxhash64("l.family"), F.lit(buckets)))
+                         .otherwise(F.xxhash64("l.family", "l.cell", "h.cell")).alias("task"))
+    ends = pairs.withColumn("cell", F.explode(F.array_distinct(F.array("low", "high"))))
+    placed = members.select("doc_id", "family", "cell").join(ends, ["family", "cell"]).withColumnRenamed("cell", "block")
 
     def compare(table: pa.Table) -> pa.Table:
         rows, links = {}, []
@@ -200,10 +206,10 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
                                               pa.array(names, pa.binary())], names=["doc_id", "n_shingles", "shingles"])
 
     known = docs.mapInArrow(describe, "doc_id long, n_shingles long, shingles binary").checkpoint()
-    firsts = known.where("shingles is not null").groupBy("shingles").agg(F.min("doc_id").alias("first"))
+    firsts = known.where("shingles is not null").groupBy("shingles").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"))
     families = connected_components(_candidates(docs, shingle, percent)).select(
         F.col("node").alias("first"), F.col("component").alias("family"))
-    families = families.join(firsts, "first").select(F.col("first").alias("doc_id"), "family").checkpoint()
+    families = families.join(firsts, "first").select(F.col("first").alias("doc_id"), "family", "n_shingles").checkpoint()
     linked = connected_components(_verified(docs, families, shingle, percent)).withColumnRenamed("node", "first")
     firsts = firsts.join(linked, "first", "left").select("shingles", F.coalesce("component", "first").alias("component"))
     return known.join(firsts, "shingles", "left").select(
