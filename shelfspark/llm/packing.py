@@ -27,7 +27,8 @@ from ..session import ship_package
 from .arrow import slices
 
 BLOCK_TOKENS = 1 << 20
-_MAX_WORDS = 300_000
+#: Encoded words a Python worker remembers, about 200 MB.
+_MAX_WORDS = 1_000_000
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
