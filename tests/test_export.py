@@ -75,6 +75,19 @@ def test_export_delta_and_listings(spark):
     assert again.count() > 0
 
 
+def test_export_goes_on_after_skipped_products(spark):
+    root = sf_dir("sf0.001")
+
+    def ids(skip):
+        rows = export_jobs.export_delta(spark, root, skip=skip).select("custom_seller_identifier").collect()
+        return sorted(r.custom_seller_identifier for r in rows)
+
+    whole = ids(0)
+    assert len(whole) > 5
+    assert ids(5) == whole[5:]
+    assert ids(len(whole)) == []
+
+
 def test_apply_export_and_archives(spark):
     folder = sf_dir("sf0.001")
     now = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
