@@ -10,10 +10,12 @@ import pyarrow.compute as pc
 
 #: Bytes of text handled at once, which bounds a Python worker's memory.
 SLICE_BYTES = 8 << 20
+#: Most rows handled at once, so that a row's place fits in two bytes.
+SLICE_ROWS = 1 << 16
 
 
 def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of text; a longer text stands alone."""
+    """The same rows in batches of about ``SLICE_BYTES`` of text and at most ``SLICE_ROWS``; a longer text stands alone."""
     for batch in batches:
         column = batch.column(text)
         if not batch.num_rows:
@@ -22,7 +24,7 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa
         at = 0
         while at < batch.num_rows:
             start = sizes[at - 1] if at else 0
-            end = max(at + 1, int(np.searchsorted(sizes, start + SLICE_BYTES, side="right")))
+            end = max(at + 1, min(at + SLICE_ROWS, int(np.searchsorted(sizes, start + SLICE_BYTES, side="right"))))
             yield batch.slice(at, end - at)
             at = end
 

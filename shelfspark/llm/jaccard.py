@@ -1,13 +1,16 @@
 """Exact similarity join of documents on the Jaccard index of their word shingles.
 
-1. Equal shingle sets become one.
-2. Every set is split by hash into more parts than two similar sets can differ
-   in, so two similar sets agree in at least one part. Sets that agree in a
-   part fall into one family; no link leaves a family.
-3. Within a family, similar sets are put into groups and each group stores the
+1. Shingles are counted over all documents. A document that shares less of its
+   set with others than a similar pair must have in common is similar to none;
+   most documents end here, also those that merely hold a common passage.
+2. Equal shingle sets become one.
+3. Every remaining set is split by hash into more parts than two similar sets can
+   differ in, so two similar sets agree in at least one part. Sets that agree in
+   a part fall into one family; no link leaves a family.
+4. Within a family, similar sets are put into groups and each group stores the
    union of its tokens. A set's overlap with the union bounds its overlap with
    any member, and only groups that reach the needed overlap are opened.
-4. Links found that way are joined into connected components.
+5. Links found that way are joined into connected components.
 
 No step lists the pairs of a group, and a frequent shingle alone makes no candidates.
 """
@@ -21,6 +24,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,6 +93,57 @@ def _first_holders(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.n
     return keys[new], docs[new], np.unique(links, axis=0) if len(links) else links
 
 
+def _shared_shingles(docs: DataFrame, shingle: int) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``shingles`` (a name for the set) and ``n_shared``: how many another row holds too.
+
+    A shingle travels as four bytes within its bucket, next to the two-byte place of its document in a slice of the
+    input. Two shingles that clash there count as shared, so ``n_shared`` may be too high, never too low.
+    """
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = [("slice", pa.int64()), *((c, pa.binary()) for c in ("owners", "ids", "sizes", "names"))]
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(slices(batches)):
+            sets = [shingle_set(w, shingle) for w in word_hashes(batch.column("text").to_pylist(), lower=True)]
+            sizes = np.array([len(s) for s in sets])
+            names = b"".join(hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets)
+            tokens, owners = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype="<u2"), sizes)
+            bucket = tokens % np.uint64(buckets)
+            order = np.argsort(bucket, kind="stable")
+            tokens, owners = (tokens // np.uint64(buckets)).astype("<u4")[order], owners[order]
+            found, starts = np.unique(bucket[order], return_index=True)
+            rows = [{"bucket": b, "slice": task + number, "tokens": t.tobytes(), "owners": o.tobytes()}
+                    for b, t, o in zip(found.tolist(), np.split(tokens, starts[1:]), np.split(owners, starts[1:]), strict=False)]
+            rows.append({"bucket": number % buckets, "slice": task + number, "names": names, "sizes": sizes.astype("<i8").tobytes(),
+                         "ids": batch.column("doc_id").to_numpy().astype("<i8").tobytes()})
+            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("bucket", pa.int32()), ("tokens", pa.binary()), *packed]))
+
+    def meet(table: pa.Table) -> pa.Table:
+        heads = table.filter(pc.is_valid(table["ids"])).select([c for c, _ in packed])
+        table = table.filter(pc.is_valid(table["tokens"]))
+        tokens, owners = unpack(table["tokens"], "<u4"), unpack(table["owners"], "<u2")
+        order = np.argsort(tokens, kind="stable")
+        same = np.concatenate(([False], tokens[order][1:] == tokens[order][:-1], [False]))
+        shared = np.zeros(len(tokens), bool)
+        shared[order] = (same[1:] | same[:-1])[:len(tokens)]
+        ends = np.cumsum(pc.binary_length(table["tokens"]).to_numpy() // 4)[:-1]
+        rows = [{"slice": s, "owners": o[m].tobytes()} for s, o, m in
+                zip(table["slice"].to_pylist(), np.split(owners, ends), np.split(shared, ends), strict=False) if m.any()]
+        return pa.concat_tables([heads, pa.Table.from_pylist(rows, schema=pa.schema(packed))])
+
+    def total(table: pa.Table) -> pa.Table:
+        ids, sizes = unpack(table["ids"].drop_null(), "<i8"), unpack(table["sizes"].drop_null(), "<i8")
+        names = b"".join(table["names"].drop_null().to_pylist())
+        shared = np.bincount(unpack(table["owners"].drop_null(), "<u2"), minlength=len(ids))
+        return pa.table({"doc_id": ids, "n_shingles": sizes, "n_shared": shared, "shingles": pa.array(
+            [names[16 * i:16 * i + 16] if n else None for i, n in enumerate(sizes)], pa.binary())})
+
+    sent = docs.mapInArrow(send, "bucket int, tokens binary, slice long, owners binary, ids binary, sizes binary, names binary")
+    met = sent.groupBy("bucket").applyInArrow(meet, "slice long, owners binary, ids binary, sizes binary, names binary")
+    return met.groupBy("slice").applyInArrow(total, "doc_id long, n_shingles long, n_shared long, shingles binary")
+
+
 def _candidates(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links that join all documents sharing a part key."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -198,19 +254,18 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            sets = [shingle_set(w, shingle) for w in word_hashes(batch.column("text").to_pylist(), lower=True)]
-            names = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.array(names, pa.binary())], names=["doc_id", "n_shingles", "shingles"])
-
-    known = docs.mapInArrow(describe, "doc_id long, n_shingles long, shingles binary").checkpoint()
-    firsts = known.where("shingles is not null").groupBy("shingles").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"))
-    families = connected_components(_candidates(docs, shingle, percent)).select(
+    known = _shared_shingles(docs, shingle).checkpoint()
+    firsts = known.where("shingles is not null").groupBy("shingles").agg(
+        F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.max("n_shared").alias("n_shared"))
+    # Similar sets have ``percent`` of their union in common, so at least that much of either set is shared.
+    enough = F.expr(f"100 * n_shared >= {percent} * n_shingles")
+    texts = docs.join(firsts.where(enough).select(F.col("first").alias("doc_id")), "doc_id", "left_semi").checkpoint()
+    # Exact copies counted as sharing all; without them, fewer sets share enough.
+    sharing = _shared_shingles(texts, shingle).where(enough).select("doc_id")
+    families = connected_components(_candidates(texts.join(sharing, "doc_id", "left_semi"), shingle, percent)).select(
         F.col("node").alias("first"), F.col("component").alias("family"))
     families = families.join(firsts, "first").select(F.col("first").alias("doc_id"), "family", "n_shingles").checkpoint()
-    linked = connected_components(_verified(docs, families, shingle, percent)).withColumnRenamed("node", "first")
+    linked = connected_components(_verified(texts, families, shingle, percent)).withColumnRenamed("node", "first")
     firsts = firsts.join(linked, "first", "left").select("shingles", F.coalesce("component", "first").alias("component"))
     return known.join(firsts, "shingles", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
