@@ -26,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_dir, ship_package
@@ -37,6 +37,7 @@ from .words import mix, shingle_set, word_hashes
 #: Tokens of one family that are compared in one task; larger families take several.
 FAMILY_TOKENS = 1 << 21
 _GROUP = 16
+_SALTS = 16
 
 
 @lru_cache(maxsize=None)
@@ -210,20 +211,27 @@ def family_links(ids: list, sets: list[np.ndarray], percent: int, side: list[int
 def _verified(docs: DataFrame, families: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links between similar sets of the same family."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    whole = families.groupBy("family").agg((F.sum("n_shingles") <= FAMILY_TOKENS).alias("small"))
     # Sets more than one band apart differ too much in size to be similar.
-    band = F.when(F.col("small"), 0).otherwise(F.floor(F.log("n_shingles") / math.log(100 / percent)))
-    members = families.join(whole, "family").withColumn("band", band.cast("long"))
-    slots = members.groupBy("family", "band").agg(F.ceil(F.sum("n_shingles") / FAMILY_TOKENS).alias("slots"))
-    members = members.join(slots, ["family", "band"]).withColumn(
-        "cell", F.col("band") * (1 << 32) + F.pmod(F.xxhash64("doc_id"), F.col("slots")))
-    cells = members.select("family", "small", "band", "cell").distinct()
+    band = F.floor(F.log("n_shingles") / math.log(100 / percent)).cast("long")
+    # A family may hold many documents: they are spread over several tasks by salt.
+    members = families.withColumn("band", band).withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)))
+    salts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_SALTS - 1).cast("long")))
+    bands = members.groupBy("family", "band").agg(F.sum("n_shingles").alias("tokens")).select(
+        "*", (F.sum("tokens").over(Window.partitionBy("family")) <= FAMILY_TOKENS).alias("small"))
+    slots = bands.select("family", "band", "small", F.when(F.col("small"), 1).otherwise(
+        F.ceil(F.col("tokens") / FAMILY_TOKENS)).cast("long").alias("slots")).checkpoint()
+    cell = F.when(F.col("small"), 0).otherwise(F.col("band") * (1 << 32) + F.col("slot"))
+    members = members.join(slots.withColumn("salt", salts), ["family", "band", "salt"]).withColumn(
+        "slot", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("slots"))).withColumn("cell", cell)
+    cells = slots.withColumn("slot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1))).select(
+        "family", "small", F.when(F.col("small"), 0).otherwise(F.col("band")).alias("band"), cell.alias("cell")).distinct()
     pairs = cells.alias("l").join(cells.alias("h"), F.expr("l.family = h.family and l.cell <= h.cell and h.band - l.band <= 1"))
     pairs = pairs.select("l.family", F.col("l.cell").alias("low"), F.col("h.cell").alias("high"),
                          F.when(F.col("l.small"), F.pmod(F.xxhash64("l.family"), F.lit(buckets)))
                          .otherwise(F.xxhash64("l.family", "l.cell", "h.cell")).alias("task"))
-    ends = pairs.withColumn("cell", F.explode(F.array_distinct(F.array("low", "high"))))
-    placed = members.select("doc_id", "family", "cell").join(ends, ["family", "cell"]).withColumnRenamed("cell", "block")
+    ends = pairs.withColumn("cell", F.explode(F.array_distinct(F.array("low", "high")))).withColumn("salt", salts)
+    placed = members.select("doc_id", "family", "cell", "salt").join(ends, ["family", "cell", "salt"]).select(
+        "doc_id", "family", "low", "high", "task", F.col("cell").alias("block"))
 
     def compare(table: pa.Table) -> pa.Table:
         rows, links = {}, []
