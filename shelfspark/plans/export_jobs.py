@@ -163,8 +163,12 @@ def requested_ids(spark: SparkSession, root: str) -> DataFrame:
     return listing_ops.read_id_list(read_table(spark, root, "id_requests"))
 
 
-def reexport_products(spark: SparkSession, root: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Listing rows for requested record ids, without eligibility or blocklist checks (repeats kept)."""
+def reexport_products(spark: SparkSession, root: str, out: str | None = None, date: str | None = None,
+                      profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Listing rows for requested record ids, without eligibility or blocklist checks (repeats kept).
+
+    The rows are also written as CSV chunks to ``<out>/csv`` (``out``: a new folder of this run); no state changes.
+    """
     catalog = read_table(spark, root, "product_store")
     ids = requested_ids(spark, root).select(F.col("id").alias("record_id"))
     chosen = catalog.join(ids, "record_id", "inner")
@@ -173,7 +177,11 @@ def reexport_products(spark: SparkSession, root: str, profile: Profile = DEFAULT
                   .withColumn("live", delta.live_listing(F.col("listing_action")))
                   .withColumn("staged_action", F.lit(None).cast("string")))
     acted = delta.resolve_actions(with_state, profile)
-    return render.build_listings(enrich_for_listing(spark, root, acted, profile), profile)
+    out = out or new_run_dir(spark, "reexport")
+    listing_rows = render.build_listings(enrich_for_listing(spark, root, acted, profile), profile)
+    written = spark.read.parquet(TableStore(spark, out).write_side("rows", listing_rows))
+    listing_csv.write_listing_csv(written, f"{out}/csv", date or _today(), profile.export_chunk_rows, profile).collect()
+    return written
 
 
 def apply_export(spark: SparkSession, root: str, now: dt.datetime | None = None, date: str | None = None,

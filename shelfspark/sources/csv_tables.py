@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
+from ..state import TableStore
+
 #: Marker that never occurs in the files. Empty fields come back as NULL and are read as ``''``
 #: for text, ``false`` for flags and NULL for numbers, since the files cannot tell them apart.
 NO_NULL_MARKER = "\u0000"
@@ -83,3 +85,18 @@ def merge_loaded(existing: DataFrame | None, rows: DataFrame, key: str, truncate
         return rows, rows.limit(0).select(key)
     refused = rows.join(existing.select(key), key, "left_semi").select(key)
     return existing.unionByName(rows.join(existing.select(key), key, "left_anti")), refused
+
+
+def load_table(spark: SparkSession, store: TableStore, name: str, path: str, schema: StructType, key: str,
+               truncate: bool = False, offset: int = 1) -> DataFrame:
+    """Load CSV files into the store's table ``name`` and return its new version.
+
+    Rows are appended; ``truncate`` replaces the table. Rows that cannot be
+    typed, lack a key, repeat one or hold a key that the table has already
+    (reason ``exists``) are left out and written to ``<name>_rejects``.
+    """
+    rows, rejects = load_csv(read_csv_lines(spark, path), schema, key, offset)
+    merged, refused = merge_loaded(store.read(name), rows, key, truncate)
+    store.write_side(f"{name}_rejects", rejects.unionByName(refused.withColumn("reason", F.lit("exists")),
+                                                            allowMissingColumns=True))
+    return store.publish(name, merged)
