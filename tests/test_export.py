@@ -245,3 +245,15 @@ def test_listing_diff_on_built_rows(spark):
     ]], columns)
     got = {tuple(r) for r in listing_diff(stored, upcoming).collect()}
     assert got == {("a", "quantity", "3", "4"), ("a", "unified_transport", "true", None)}
+
+
+def test_content_of_long_descriptions_and_digital_products(spark):
+    rows = spark.createDataFrame(
+        [(form, "TITLE", "AUTHOR", "ger", 100, "200701", "PUBLISHER", "1111111111111", 850, 20, "ä " * 5000) for form in ("BB", "DA")],
+        "form string, title string, author string, language string, pages int, publication_date string, publisher string, "
+        "ean string, subject int, availability int, description string")
+    content = {r["form"]: r["content"] for r in render.render_content(rows).collect()}
+    # 9,000 bytes hold 3,000 two-byte letters with a space each, less the mark of the cut
+    assert 2990 <= content["BB"].count("ä") <= 3000 and "..." in content["BB"]
+    assert "100 Seiten" in content["BB"] and "100 Seiten" not in content["DA"]
+    assert content["DA"].startswith("<h3>TITLE</h3>")
