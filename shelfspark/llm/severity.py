@@ -43,30 +43,31 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_ordinal(rows: np.ndarray, columns: np.ndarray, n_columns: int, grades: np.ndarray, steps: int = 400,
-                rate: float = 0.5, ridge: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(rows: np.ndarray, columns: np.ndarray, n_columns: int, grades: np.ndarray, counts: np.ndarray,
+                steps: int = 400, rate: float = 0.5, ridge: float = 0.3) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds for a 0/1 matrix given by its (row, column) cells, by gradient descent.
 
     Each threshold splits the rows into those above it and the rest; the loss
-    is the mean log loss over all splits. Thresholds are kept in rising order.
+    is the log loss over all splits, where a row counts ``counts`` times. Thresholds are kept in
+    rising order. The ridge holds back columns with few rows more than those with many.
     """
     top = int(grades.max(initial=0))
     above = (grades[:, None] > np.arange(top)).astype(float)
-    share = np.clip(above.mean(axis=0), 1e-4, 1 - 1e-4)
+    share = np.clip(np.average(above, axis=0, weights=counts), 1e-4, 1 - 1e-4)
     thresholds, weights = -np.log(share / (1 - share)), np.zeros(n_columns)
-    seen = np.bincount(columns, minlength=n_columns)
+    seen = np.bincount(columns, counts[rows], minlength=n_columns)
     first, second = np.zeros(n_columns), np.zeros(n_columns)
     for step in range(1, steps + 1):
         scores = np.bincount(rows, weights[columns], minlength=len(grades))
-        error = _sigmoid(scores[:, None] - thresholds) - above
-        gradient = np.bincount(columns, error.sum(axis=1)[rows], minlength=n_columns) / np.maximum(seen, 1) + ridge * weights
+        error = (_sigmoid(scores[:, None] - thresholds) - above) * counts[:, None]
+        gradient = (np.bincount(columns, error.sum(axis=1)[rows], minlength=n_columns) + ridge * weights) / seen
         first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient**2
         weights -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-3) / np.sqrt(step)
-        thresholds = np.maximum.accumulate(thresholds + rate * error.mean(axis=0))
+        thresholds = np.maximum.accumulate(thresholds + rate * error.sum(axis=0) / counts.sum())
     return weights, thresholds
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, min_documents: int = 5, min_lift: float = 5.0,
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, min_documents: int = 5, min_lift: float = 10.0,
           seed: int = 7) -> SeverityModel:
     """Fit the model to at most ``max_rows`` labelled documents, chosen by a seeded hash of their id.
 
@@ -74,8 +75,10 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, min_docume
     skipped, and texts with equal words count once. Labels only say whether a text is toxic, so
     toxic texts get grade 1, 2 or 3 by how many different toxic words they hold:
     up to one, up to three, or more. A word counts as toxic, and becomes a
-    feature, if ``min_documents`` sampled texts hold it and toxic ones do so
-    ``min_lift`` times as often as all texts. Without toxic rows or words every text has severity 0.
+    feature, if ``min_documents`` sampled texts hold it, a larger part of the toxic texts than of
+    the clean ones does so by more than ``min_lift`` times, and chance hardly explains that. None of
+    this depends on the toxic share of the sample. Without toxic rows, clean rows or toxic words
+    every text has severity 0.
     """
     ship_package(docs.sparkSession)
     schema = pa.schema([("toxic", pa.int32()), ("words", pa.binary())])
@@ -96,6 +99,11 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, min_docume
                min_documents, min_lift)
 
 
+def _surprise(part: np.ndarray, held: np.ndarray, share: float) -> np.ndarray:
+    """One outcome's term of the exponent that bounds the chance of such a split: at most ``exp(-sum of both)``."""
+    return part * np.log(np.maximum(part, 1) / (held * max(share, 1e-9)))
+
+
 def fit(sets: list[np.ndarray], toxic: np.ndarray, min_documents: int, min_lift: float) -> SeverityModel:
     """The model for word sets and their labels."""
     nothing = SeverityModel(np.empty(0, np.uint64), np.empty(0), np.empty(0))
@@ -105,14 +113,17 @@ def fit(sets: list[np.ndarray], toxic: np.ndarray, min_documents: int, min_lift:
     rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     held = np.bincount(codes, minlength=len(words))
     bad = np.bincount(codes[toxic[rows]], minlength=len(words))
-    marked = (held >= min_documents) & (bad > min_lift * toxic.mean() * held)
+    good, share = held - bad, toxic.mean()
+    marked = ((held >= min_documents) & (bad * (~toxic).sum() > min_lift * good * toxic.sum())
+              & (_surprise(bad, held, share) + _surprise(good, held, 1 - share) > 3))
     if not marked.any():
         return nothing
     cells = marked[codes]
     rows, columns = rows[cells], (np.cumsum(marked) - 1)[codes[cells]]
     counts = np.bincount(rows, minlength=len(sets))
     grades = np.where(toxic, np.digitize(counts, [2, 4]) + 1, 0)
-    weights, thresholds = fit_ordinal(rows, columns, int(marked.sum()), grades)
+    # Toxic texts count no more than clean ones in all, or a text without any known word would pass for toxic.
+    weights, thresholds = fit_ordinal(rows, columns, int(marked.sum()), grades, np.where(toxic, min(1, 1 / share - 1), 1.0))
     return SeverityModel(words[marked], weights, thresholds)
 
 

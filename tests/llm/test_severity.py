@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.llm import severity
@@ -35,3 +36,14 @@ def test_odd_rows(spark):
     assert severity.grade_severity(odd.limit(0), model).count() == 0
     nothing = severity.train(docs, labels.where("toxic = 0"))
     assert not any(r.is_toxic for r in severity.grade_severity(docs, nothing).collect())
+
+
+@pytest.mark.parametrize("clean_in_ten", [9, 5, 2])
+def test_defaults_work_at_any_toxic_share(spark, clean_in_ten):
+    # Made-up words: "vile" and "foul" stand for toxic language.
+    rows = [(i, f"some text {'kind' if i % 10 < clean_in_ten else ('vile', 'foul')[i // 10 % 2]} n{chr(97 + i % 26)}{chr(97 + i // 26)}",
+             int(i % 10 >= clean_in_ten)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = severity.train(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    odd = spark.createDataFrame([(-1, None, 0), (-2, "new words", 0)], table.schema)
+    assert all(r.is_toxic == bool(r.toxic) for r in severity.grade_severity(table.union(odd), model).collect())
