@@ -21,8 +21,18 @@ _IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 _CARD = r"[0-9](?:[ -]?[0-9])++"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
-#: What may be an unseen identifier: at least six letters and digits, with a digit among the first nine.
-_CANDIDATE = r"(?<![0-9A-Za-z])[A-Za-z]{0,8}+[0-9][0-9A-Za-z]{5,}+"
+_PART = "[A-Za-z]*+[0-9][0-9A-Za-z]*+"
+_BRACKETS = r"[(\[][0-9]{1,6}+[)\]]"
+# A first part that is short and stands alone is no match, so that texts full of numbers do not give one for each.
+_GOES_ON = r"(?:(?<=[0-9A-Za-z][0-9A-Za-z_/-]{5})|(?=[-./_][0-9A-Za-z(\[]| [0-9A-Z(\[]|[(\[][0-9]{1,6}[)\]]))"
+#: What may be an unseen identifier: parts with digits, joined by single separators or brackets. Letters alone may
+#: stand before or between them. After a space only capitals and digits go on, and only if the part before is short.
+_CANDIDATE = (
+    rf"(?<![0-9A-Za-z])\+?(?:{_BRACKETS}(?=[ ./-]?[A-Za-z]{{0,8}}[0-9])|(?:[A-Za-z]++[-/_]){{0,3}}+{_PART}{_GOES_ON})"
+    rf"(?:(?<=[)\]])[ ./-]?{_PART}"
+    rf"|(?:[-/_][A-Za-z]{{1,12}}+(?![0-9A-Za-z])){{0,2}}+[-./_]{_PART}"
+    rf"|(?<![0-9A-Za-z]{{7}})(?:[ ./-]?{_BRACKETS}|(?: [A-Z]{{4}}(?= [0-9]))?+ [A-Z]{{0,3}}+[0-9][0-9A-Z]*+(?![a-z]))"
+    r"){0,15}+(?:-[A-Za-z](?![0-9A-Za-z]))?+")
 _SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 KINDS = ("email", "ip", "card", "phone", "other")
 
@@ -59,6 +69,17 @@ def known_spans(text: Column) -> Column:
     return F.concat(email, ip, card, phone)
 
 
+def _candidates(text: Column, known: Column) -> Column:
+    """Spans outside the known ones that look like an identifier of at least six letters and digits."""
+    def blank(rest: Column, span: Column) -> Column:
+        length = span["end"] - span["start"]
+        return F.overlay(rest, F.repeat(F.lit("\n"), length), span["start"] + 1, length)
+
+    found = _found(F.aggregate(known, text, blank), "other", _CANDIDATE)
+    found = F.filter(found, lambda s: F.length(F.regexp_replace(s["value"], "[^0-9A-Za-z]", "")) >= 6)
+    return F.when(text.rlike(_CANDIDATE), found).otherwise(F.array().cast(_SPAN))
+
+
 def _context(text: Column, start: Column) -> Column:
     """The lexical pattern before a place: a label such as ``id:``, or else the two words before it."""
     before = F.lower(F.substring(text, F.greatest(start - 40, F.lit(0)) + 1, F.least(start, F.lit(40))))
@@ -79,9 +100,7 @@ def find_identifiers(docs: DataFrame, rounds: int = 3, sure: float = 0.8, least_
     text = F.col("text")
     read = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     read = read.select("doc_id", "text", F.xxhash64("text").alias("_text"), known_spans(text).alias("known"))
-    free = F.filter(F.when(text.rlike(_CANDIDATE), _found(text, "other", _CANDIDATE)).otherwise(F.array().cast(_SPAN)),
-                    lambda c: ~F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
-    read = read.withColumn("free", free)
+    read = read.withColumn("free", _candidates(text, F.col("known")))
 
     def with_context(spans: str) -> Column:
         return F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),

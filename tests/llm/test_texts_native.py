@@ -76,3 +76,18 @@ def test_context_reveals_unseen_identifiers(spark):
     assert [(r.doc_id, s.value) for r in found.collect() for s in r.spans if s.kind == "other"] == [(12, "AB1234567")]
     masked = docs.join(found, "doc_id").select(identifiers.mask(F.col("text"), F.col("spans")).alias("t"), "doc_id").orderBy("doc_id").collect()
     assert masked[0].t == "please write to Contact: [EMAIL] now" and masked[12].t == "the Contact: [OTHER] is new" and masked[13].t == rows[13]
+
+
+def test_context_reveals_identifiers_with_separators(spark):
+    # Made-up people, numbers and keys.
+    values = ["555-123-4567", "(614) 555-8001", "(614)555-8001", "078-05-1120", "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19",
+              "12/345/67890", "030.1234.567", "abcdefghijklmnop1234567", "sk_live_51Habc", "550e8400-beef-41d4-a716-446655440000",
+              "12345678-Z", "ABC1234", "AB1234567"]
+    rows = [f"please write to Contact: user{i}@mail.example now" for i in range(90)] + [f"the Contact: {v} is new" for v in values]
+    rows += ["the Contact: +1 (826) 555-4081 190.1.2.3 is new", "the Contact: AB7654321 12 times", "the Contact: none, lot 555-123-9999 is old"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = [(r.doc_id - 90, s.value, rows[r.doc_id][s.start:s.end]) for r in identifiers.find_identifiers(docs).collect()
+           for s in r.spans if s.kind == "other"]
+    assert sorted(got) == [(i, v, v) for i, v in enumerate([*values, "+1 (826) 555-4081", "AB7654321"])]
+    hard = ["a-" * 50_000, "a1-" * 50_000, "1 " * 50_000, "(1" * 50_000, "+" * 50_000, "a" * 100_000 + "1"]
+    assert identifiers.find_identifiers(spark.createDataFrame(list(enumerate(hard)), docs.schema)).count() == len(hard)
