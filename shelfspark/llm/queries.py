@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import hilbert, identifiers, jaccard, mixing, packing, passages, reputation, rule_ledger, severity, topk
+from . import (alignment, hilbert, identifiers, jaccard, mixing, packing, passages, reputation, rule_ledger, severity,
+               simhash, topk)
 
 
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,3 +96,19 @@ def find_identifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = map(count, identifiers.KINDS[:4])
     base = places(F.filter("spans", lambda s: s["kind"] != "other"))
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+
+
+def align_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut every document, and how usual the links between them are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_documents(read_table(spark, sf_dir, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"),
+                                        os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.link_counts(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint of every document, and the first document of its group of near duplicates."""
+    found = simhash.near_duplicates(read_table(spark, sf_dir, "documents"), shingle=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

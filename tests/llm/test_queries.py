@@ -8,7 +8,7 @@ from shelfspark.llm import queries
 from tests.conftest import sf_dir
 
 PER_DOCUMENT = ["remove_repeated_passages", "shard_documents", "quality_ledger", "mix_documents", "find_identifiers",
-                "similar_documents", "grade_severity"]
+                "similar_documents", "grade_severity", "align_tokenizers", "near_duplicates"]
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "odd"])
