@@ -6,9 +6,11 @@ nothing repeats or the wanted length is reached. At the shortest length only one
 window out of each run is compared: the one with the lowest hash, so equal
 passages choose equal windows.
 
-Window hashes travel in packed arrays. Each batch settles what repeats within it
-and sends one entry per window, so a passage that a third of all documents hold
-costs one entry per batch, not one per document.
+Window hashes travel in packed arrays, dealt by the lowest hash of the shortest
+windows inside: equal windows share it, and so do most neighbours, so a passage
+stays together however many tasks there are. Each batch settles what repeats
+within it and sends one entry per window, so a passage that a third of all
+documents hold costs one entry per batch, not one per document.
 """
 
 from __future__ import annotations
@@ -24,58 +26,61 @@ from ..session import shared_dir, ship_package
 from .arrow import deal, slices, unpack
 from .words import window_hashes, word_hashes
 
-_ENTRIES = "bucket int, keys binary, docs binary, starts binary, found binary"
+_ENTRIES = "bucket int, keys binary, hashes binary, docs binary, starts binary, found binary"
 
 
-def _settle(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray, later: bool) -> tuple[tuple, np.ndarray]:
-    """Entries of each window's first document, and (document, start) of the repeated windows.
+def _settle(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray, places: np.ndarray, later: bool
+            ) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of each window's first document, and (document, place, start) of the repeated windows.
 
     ``later`` counts a window as repeated only where a smaller document has it.
     """
-    order = np.lexsort((docs, keys))
-    keys, docs, starts = keys[order], docs[order], starts[order]
-    new = np.ones(len(keys), bool)
-    new[1:] = keys[1:] != keys[:-1]
+    order = np.lexsort((docs, hashes))
+    hashes, docs = hashes[order], docs[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = hashes[1:] != hashes[:-1]
     group = np.cumsum(new) - 1
     first = docs == docs[new][group]
     repeated = ~first
-    if not later and len(keys):
+    if not later and len(hashes):
         repeated = np.bincount(group[repeated], minlength=group[-1] + 1)[group] > 0
-    return (keys[first], docs[first], starts[first]), np.stack((docs[repeated], starts[repeated]), axis=1)
+    return order[first], np.stack((docs[repeated], places[order[repeated]].view(np.int64), starts[order[repeated]]), axis=1)
 
 
 def _repeats(texts: DataFrame, choose: Callable, later: bool) -> DataFrame:
     """``doc_id`` and packed ``starts`` of repeated windows among those that ``choose`` names.
 
-    ``choose`` maps a text's word hashes and packed earlier starts to window hashes and their starts.
+    ``choose`` maps a text's word hashes and packed earlier starts to window hashes, their starts and their places.
     """
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    schema = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("keys", "docs", "starts", "found"))])
+    schema = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("keys", "hashes", "docs", "starts", "found"))])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             earlier = batch.column("earlier").to_pylist() if "earlier" in batch.schema.names else [None] * len(batch)
             chosen = [choose(w, e) for w, e in zip(word_hashes(batch.column("text").to_pylist()), earlier, strict=True)]
-            docs = np.repeat(batch.column("doc_id").to_numpy(), [len(k) for k, _ in chosen])
-            (keys, docs, starts), found = _settle(np.concatenate([k for k, _ in chosen]), docs,
-                                                  np.concatenate([s for _, s in chosen]).astype(np.int64), later)
-            order = np.lexsort((starts, docs))
-            rows = [{**row, "found": b""} for row in
-                    deal(keys[order], buckets, docs=docs[order], starts=starts[order].astype(np.int32))]
+            docs = np.repeat(batch.column("doc_id").to_numpy(), [len(c[0]) for c in chosen])
+            hashes, starts, places = (np.concatenate(c) for c in zip(*chosen, strict=True))
+            first, found = _settle(hashes, docs, starts, places, later)
+            first = first[np.lexsort((starts[first], docs[first]))]
+            rows = [{**row, "found": b""} for row in deal(places[first], buckets, hashes=hashes[first], docs=docs[first],
+                                                          starts=starts[first].astype(np.int32))]
             if len(found):
-                rows.append({"bucket": int(found[0, 0] % buckets), "keys": b"", "docs": b"", "starts": b"",
+                found[:, 1] = 0
+                rows.append({"bucket": int(found[0, 0] % buckets), "keys": b"", "hashes": b"", "docs": b"", "starts": b"",
                              "found": found.tobytes()})
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     def meet(table: pa.Table) -> pa.Table:
-        _, found = _settle(unpack(table["keys"], "u8"), unpack(table["docs"], "i8"),
-                           unpack(table["starts"], "i4").astype(np.int64), later)
-        found = np.concatenate((found, unpack(table["found"], "i8").reshape(-1, 2)))
-        found = found[np.lexsort((found[:, 1], found[:, 0]))]
-        docs, at = np.unique(found[:, 0], return_index=True)
-        starts = [s.astype(np.int32).tobytes() for s in np.split(found[:, 1], at[1:])] if len(docs) else []
-        return pa.table({"doc_id": pa.array(docs, pa.int64()), "starts": pa.array(starts, pa.binary())})
+        _, found = _settle(unpack(table["hashes"], "u8"), unpack(table["docs"], "i8"),
+                           unpack(table["starts"], "i4").astype(np.int64), unpack(table["keys"], "u8"), later)
+        found = np.concatenate((found, unpack(table["found"], "i8").reshape(-1, 3)))
+        found = found[np.lexsort(found.T[::-1])]
+        at = np.flatnonzero((found[1:, :2] != found[:-1, :2]).any(axis=1)) + 1
+        starts = [s.astype(np.int32).tobytes() for s in np.split(found[:, 2], at)] if len(found) else []
+        return pa.table({"doc_id": pa.array(found[np.concatenate(([0], at)), 0] if len(found) else [], pa.int64()),
+                         "starts": pa.array(starts, pa.binary())})
 
     found = texts.mapInArrow(send, _ENTRIES).groupBy("bucket").applyInArrow(meet, "doc_id long, starts binary")
     return found.groupBy("doc_id").agg(F.collect_list("starts").alias("earlier"))
@@ -85,24 +90,31 @@ def _starts(packed: list[bytes] | None) -> np.ndarray:
     return np.unique(np.frombuffer(b"".join(packed or []), np.int32)).astype(np.int64)
 
 
-def chosen_windows(words: np.ndarray, length: int, run: int) -> tuple[np.ndarray, np.ndarray]:
-    """The window with the lowest hash out of each ``run`` consecutive ones, and its start."""
+def chosen_windows(words: np.ndarray, length: int, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The window with the lowest hash out of each ``run`` consecutive ones, its start, and its hash as its place."""
     hashes = window_hashes(words, length)
     if len(hashes) < run:
-        return hashes[:0], np.empty(0, np.int64)
+        return hashes[:0], np.empty(0, np.int64), hashes[:0]
     lowest = np.lib.stride_tricks.sliding_window_view(hashes, run).argmin(axis=1) + np.arange(len(hashes) - run + 1)
     starts = np.unique(lowest)
-    return hashes[starts], starts
+    return hashes[starts], starts, hashes[starts]
 
 
-def extended_windows(words: np.ndarray, starts: np.ndarray, shorter: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """All windows of ``length`` that hold one of the repeated ``shorter`` windows."""
+def extended_windows(words: np.ndarray, starts: np.ndarray, shorter: int, length: int, shortest: int
+                     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of ``length`` that hold one of the repeated ``shorter`` windows.
+
+    A window's place is the lowest hash of the ``shortest`` windows inside it.
+    """
     hashes = window_hashes(words, length)
     marks = np.zeros(len(words) + 1, np.int64)
     np.add.at(marks, np.maximum(starts - (length - shorter), 0), 1)
     np.add.at(marks, starts + 1, -1)
     held = np.flatnonzero(np.cumsum(marks)[:len(hashes)] > 0)
-    return hashes[held], held
+    if not len(held):
+        return hashes[:0], held, hashes[:0]
+    inside = np.lib.stride_tricks.sliding_window_view(window_hashes(words, shortest), length - shortest + 1)
+    return hashes[held], held, inside[held].min(axis=1)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, doublings: int = 1) -> DataFrame:
@@ -119,14 +131,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, doublings: int =
     ship_package(spark)
     shared_dir(spark)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    length = window >> doublings
+    shortest = length = window >> doublings
     run = window - length + 1
     found = _repeats(texts, lambda words, _: chosen_windows(words, length, run), later=doublings == 0)
     for level in range(1, doublings + 1):
         shorter, length = length, window >> (doublings - level)
 
         def extend(words: np.ndarray, earlier: list[bytes], shorter: int = shorter, length: int = length):
-            return extended_windows(words, _starts(earlier), shorter, length)
+            return extended_windows(words, _starts(earlier), shorter, length, shortest)
 
         found = _repeats(texts.join(found.hint("shuffle_hash"), "doc_id"), extend, later=level == doublings)
 

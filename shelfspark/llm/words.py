@@ -7,12 +7,15 @@ every process; different words share one with a chance of about 2**-60.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 
 SPACES = b" \t\n\x0b\x0c\r"
 _BLOCK = 1 << 16
+#: Longer words, in bytes, are hashed one by one: sums of powers can be equal for different ones.
+_LONG_WORD = 256
 _BASE = 0x9E3779B97F4A7C15
 _TABLES: dict[int, np.ndarray] = {}
 
@@ -62,7 +65,12 @@ def _block_hashes(block: bytes, values: np.ndarray, is_space: np.ndarray) -> tup
     outside[1:-1] = is_space[data]
     edges = np.flatnonzero(outside[1:] != outside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    return starts, _ranges(_running(values[data]), starts, ends, _powers(_INVERSE, len(data)))
+    hashes = _ranges(_running(values[data]), starts, ends, _powers(_INVERSE, len(data)))
+    for i in np.flatnonzero(ends - starts >= _LONG_WORD).tolist():
+        word = block[starts[i]:ends[i]]
+        word = word.lower() if values is _LOWER_VALUES else word
+        hashes[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+    return starts, hashes
 
 
 def _long_hashes(text: bytes, values: np.ndarray, is_space: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from shelfspark.llm import passages
+from shelfspark.llm.words import word_hashes
 
 
 def by_every_window(texts, window):
@@ -42,3 +43,12 @@ def test_matches_every_window(spark, window, doublings):
            for r in passages.remove_repeated_passages(docs.repartition(4), window, doublings).collect()}
     assert got == by_every_window(texts, window)
     assert passages.remove_repeated_passages(docs.limit(0), window, doublings).count() == 0
+
+
+def test_long_words_have_their_own_hashes():
+    signs = "a"
+    while len(signs) < 1024:  # sums of powers are equal for this sequence and its opposite
+        signs += signs.translate(str.maketrans("ab", "ba"))
+    other = signs.translate(str.maketrans("ab", "ba"))
+    first, second, upper = (h[0] for h in word_hashes([signs, other, signs.upper()], lower=True))
+    assert first == upper != second
