@@ -28,16 +28,37 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose expected severity of toxic language stays below the limit."""
+    """Documents whose expected severity of toxic language stays below the limit.
+
+    Null and empty texts stay, repeated rows are judged alike, and no other column changes.
+    """
     model = severity.train(docs, read_table(spark, sf_dir, "labels"))
-    return severity.grade_severity(docs, model).where("not is_toxic").select(docs.columns)
+    others = [c for c in docs.columns if c != "text"]
+    graded = severity.grade_severity(docs.select("text", F.struct(*others).alias("_others")), model)
+    return graded.where("not is_toxic").select("text", "_others.*").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of similar ones. Rows without an id stay."""
-    groups = jaccard.similar_documents(docs, shingle=5, percent=80)
-    repeats = groups.where("component_id != doc_id").select("doc_id")
-    return docs.join(repeats.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of similar ones: the one with the smallest id, rows without an id last.
+
+    Rows are told apart by id and text, so an id that stands for several texts costs none of them. Of rows equal in
+    both, one stays. Texts without words are similar to nothing and stay, repeated or not.
+    """
+    keyed = _keyed(docs)
+    groups = jaccard.similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text"), shingle=5, percent=80)
+    groups = groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("_row")).agg(
+        F.first("component_id").alias("group"), F.count("*").alias("copies"))
+    ids = keyed.select("_row", "doc_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    members = groups.join(ids, "_row").checkpoint()
+    firsts = members.groupBy("group").agg(F.min(order)["_row"].alias("_first"))
+    members = members.join(firsts, "group").select("_row", "copies", (F.col("_row") == F.col("_first")).alias("_stays"))
+    members = members.where("copies > 1 or not _stays").checkpoint()
+    kept = keyed.join(members.hint("shuffle_hash"), "_row", "left_anti").select(docs.columns)
+    copied = members.where("_stays")
+    if copied.isEmpty():
+        return kept
+    return kept.unionByName(keyed.join(copied, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns))
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
