@@ -177,15 +177,20 @@ def supply_columns() -> dict[str, Column]:
     }
 
 
-def current_price(as_of: str, profile: Profile = DEFAULT_PROFILE) -> Column:
-    """As-of selection over every price of every supply detail.
+def feed_prices() -> Column:
+    """Every price of every supply detail, in document order."""
+    return F.flatten(F.array_compact(_supply_entries()["price"]))
+
+
+def current_price(as_of: str | Column, profile: Profile = DEFAULT_PROFILE, prices: Column | None = None) -> Column:
+    """As-of selection over ``prices`` (by default those of the feed row); ``as_of`` may differ from row to row.
 
     Candidates have an allowed type, the wanted currency and country, a start
     date that is absent or not after ``as_of`` and an end date that is absent
     or not before it; dates compare as strings. The latest start wins, absent
     starts rank last, and ties go to document order.
     """
-    prices = F.flatten(F.array_compact(_supply_entries()["price"]))
+    prices = feed_prices() if prices is None else prices
     day = F.lit(as_of)
     candidates = F.filter(prices, lambda p: (p["j148"].isin(*profile.price_types)
                                              & (p["j152"] == F.lit(profile.currency))
@@ -199,9 +204,9 @@ def current_price(as_of: str, profile: Profile = DEFAULT_PROFILE) -> Column:
     return F.array_max(ranked)
 
 
-def price_columns(as_of: str, profile: Profile = DEFAULT_PROFILE) -> dict[str, Column]:
-    """Amount, type, discount and tax code of the current price, or ``0, 0, 0, ''``."""
-    won = F.col("_price")
+def price_columns(won: Column | None = None) -> dict[str, Column]:
+    """Amount, type, discount and tax code of the selected price (by default ``_price``), or ``0, 0, 0, ''``."""
+    won = F.col("_price") if won is None else won
     return {
         "price": F.coalesce(won["amount"].try_cast("decimal(12,4)"), F.lit(0).cast("decimal(12,4)")),
         "price_type": F.when(won.isNotNull(), leading_int(won["type"])).otherwise(F.lit(0)),
@@ -258,7 +263,7 @@ def normalize_products(raw: DataFrame, as_of: str | None = None, now: dt.datetim
         **attribute_columns(profile),
         **measure_columns(),
         **supply_columns(),
-        **price_columns(as_of, profile),
+        **price_columns(),
         "front_url": F.lit(None).cast("string"),
         "extra_url": F.lit(None).cast("string"),
         "back_url": F.lit(None).cast("string"),

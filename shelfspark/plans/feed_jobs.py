@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import merge, normalize, rules
+from ..operators import merge, normalize, prices, rules
 from ..operators.normalize import CATALOG_COLUMNS
 from ..profile import DEFAULT_PROFILE, Profile
 from ..session import new_run_dir
@@ -246,7 +246,18 @@ def select_current_prices(spark: SparkSession, root: str, as_of: str | None = No
     """The valid price with the latest start date per feed row, as of ``as_of`` (default: today in Berlin)."""
     as_of = as_of or normalize.berlin_today()
     raw = _feed(spark, root).withColumn("_price", normalize.current_price(as_of, profile))
-    return _per_row(raw, normalize.price_columns(as_of, profile), profile)
+    return _per_row(raw, normalize.price_columns(), profile)
+
+
+def price_history(spark: SparkSession, root: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Each product's price over time, from every feed file delivered, as periods of equal price."""
+    return prices.price_history(_feed(spark, root), profile)
+
+
+def due_price_changes(spark: SparkSession, root: str, as_of: str = "20250101", profile: Profile = DEFAULT_PROFILE
+                      ) -> DataFrame:
+    """Products whose imported price is out of date on ``as_of``, because a dated price has begun or ended since."""
+    return prices.due_price_changes(_feed(spark, root), as_of, profile)
 
 
 def pivot_measures(spark: SparkSession, root: str) -> DataFrame:
