@@ -82,12 +82,17 @@ def _now(now: dt.datetime | None) -> dt.datetime:
     return now or dt.datetime.now(dt.timezone.utc)
 
 
-def enrich_for_listing(spark: SparkSession, root: str, products: DataFrame,
-                       profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Categories, long description and image URLs for products about to be rendered."""
+def enrich_for_listing(spark: SparkSession, root: str, products: DataFrame, profile: Profile = DEFAULT_PROFILE,
+                       store: TableStore | None = None) -> DataFrame:
+    """Categories, long description and image URLs for products about to be rendered.
+
+    Texts and pictures that an import left in the ``store`` are used as they are; without any, the raw documents are parsed.
+    """
+    texts = store.read("descriptions") if store else None
+    pictures = next((t for t in map(store.read, ("pictures", "image_files")) if t is not None), None) if store else None
     with_groups = enrich.assign_categories(products, read_table(spark, root, "product_groups"), profile)
-    with_text = enrich.attach_descriptions(with_groups, stored_descriptions(spark, root))
-    return enrich.resolve_images(with_text, stored_image_paths(spark, root), None, profile)
+    with_text = enrich.attach_descriptions(with_groups, texts if texts is not None else stored_descriptions(spark, root))
+    return enrich.resolve_images(with_text, pictures if pictures is not None else stored_image_paths(spark, root), None, profile)
 
 
 def current_table(spark: SparkSession, root: str, name: str, store: TableStore | None = None) -> DataFrame:
@@ -99,7 +104,8 @@ def current_table(spark: SparkSession, root: str, name: str, store: TableStore |
 def staged_products(spark: SparkSession, root: str, since, profile: Profile = DEFAULT_PROFILE,
                     store: TableStore | None = None) -> DataFrame:
     """Products staged since the watermark with their final action and the listing rules they fail."""
-    staged = delta.select_delta(read_table(spark, root, "product_store"), current_table(spark, root, "listings", store),
+    catalog = store.read("catalog") if store else None
+    staged = delta.select_delta(catalog if catalog is not None else read_table(spark, root, "product_store"), current_table(spark, root, "listings", store),
                                 since, profile)
     return rules.check_rules(delta.resolve_actions(staged, profile), profile)
 
@@ -121,7 +127,7 @@ def export_delta(spark: SparkSession, root: str, since=None, profile: Profile =
     products = exportable(spark, root, since, profile, store)
     if skip:
         products = products.join(products.select("record_id").orderBy("record_id").limit(skip), "record_id", "left_anti")
-    return render.build_listings(enrich_for_listing(spark, root, products, profile), profile)
+    return render.build_listings(enrich_for_listing(spark, root, products, profile, store), profile)
 
 
 def listing_diff(spark: SparkSession, root: str, since=None, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -184,31 +190,85 @@ def reexport_products(spark: SparkSession, root: str, out: str | None = None, da
     return written
 
 
+def not_yet_sent(staged: DataFrame, borders: DataFrame | None, since) -> DataFrame:
+    """Staged products that no broken-off run has sent since the last complete one.
+
+    ``borders`` has a row per broken run: when it began and the last record id
+    it handled. A product up to the border comes again only if it changed since
+    that run began. Few runs break off in a row, so their borders are literals.
+    """
+    for run in borders.where(F.col("started_at") > F.lit(since)).collect() if borders is not None else ():
+        staged = staged.where((F.col("record_id") > run["border"]) | (F.col("updated_at") > F.lit(run["started_at"])))
+    return staged
+
+
+def border_after(staged: DataFrame, first: int) -> str | None:
+    """Record id of the product number ``first`` in record id order, or None if that is before the first one."""
+    spark = staged.sparkSession
+    ranked = listing_csv.global_positions(staged.select("record_id"), "record_id", int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return ranked.where(F.col("rank") <= first).agg(F.max("record_id")).first()[0]
+
+
 def apply_export(spark: SparkSession, root: str, now: dt.datetime | None = None, date: str | None = None,
-                 profile: Profile = DEFAULT_PROFILE, store: TableStore | None = None) -> DataFrame:
+                 profile: Profile = DEFAULT_PROFILE, store: TableStore | None = None, first: int | None = None) -> DataFrame:
     """Run the export: write CSV chunks and archives, publish the new listings and the run log entry.
 
-    With a ``store``, the run goes on from the listings and the run log that
-    the last run left there. A run with nothing to export is logged with count 0 and no file.
+    With a ``store``, the run goes on from the catalog, the listings and the run
+    log that the last run left there. A run with nothing to export is logged with count 0 and no file.
+
+    The run is logged without a count when it begins, so one that fails stays
+    visible and does not move the watermark. With ``first``, only that many
+    staged products (by record id) are handled and the run stays open: the next
+    one goes on behind them.
     """
     now = _now(now)
     out = new_run_dir(spark, "export")
     store = store or TableStore(spark, out)
     runs = current_table(spark, root, "export_runs", store)
     listings = current_table(spark, root, "listings", store)
-    rows = export_delta(spark, root, delta.watermark_value(runs), profile, store)
+    borders = store.read("export_borders")
+    run_id = runs.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
+
+    def logged(count: int | None, file: str | None, finished: dt.datetime | None) -> DataFrame:
+        return runs.unionByName(spark.createDataFrame(
+            [(run_id, count, file, now, dt.datetime.now(dt.timezone.utc), finished)],
+            "id bigint, number_of_products bigint, export_file string, created_at timestamp, updated_at timestamp, finished_at timestamp"))
+
+    store.publish("export_runs", logged(None, None, None))
+    since = delta.watermark_value(runs)
+    staged = not_yet_sent(staged_products(spark, root, since, profile, store), borders, since)
+    tables = {}
+    if first is not None:
+        border = border_after(staged, first) if first else None
+        staged = staged.where(F.col("record_id") <= F.lit(border))
+        reached = spark.createDataFrame([(run_id, now, border)], "run_id bigint, started_at timestamp, border string").where("border is not null")
+        tables["export_borders"] = reached if borders is None else borders.unionByName(reached)
+    rows = render.build_listings(enrich_for_listing(spark, root, staged.filter("passes"), profile, store), profile)
     exported = store.publish("exported", render.cast_listing_types(rows, profile))
     files = listing_csv.write_listing_csv(exported, f"{out}/csv", date or _today(), profile.export_chunk_rows,
                                           profile).collect()
     packed = listing_csv.pack_archives(spark, f"{out}/csv", f"{out}/zip").collect() if files else []
-    next_id = runs.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
-    run_row = spark.createDataFrame(
-        [(next_id, sum(f["row_count"] for f in files), ",".join(sorted(p["archive"] for p in packed)), now,
-          dt.datetime.now(dt.timezone.utc), dt.datetime.now(dt.timezone.utc))],
-        "id bigint, number_of_products bigint, export_file string, created_at timestamp, updated_at timestamp, "
-        "finished_at timestamp")
-    return store.publish_together({"listings": listing_ops.apply_export(listings, exported, now, profile),
-                                   "export_runs": runs.unionByName(run_row)})["listings"]
+    names = ",".join(sorted(p["archive"] for p in packed))
+    tables["listings"] = listing_ops.apply_export(listings, exported, now, profile)
+    tables["export_runs"] = (logged(sum(f["row_count"] for f in files), names, dt.datetime.now(dt.timezone.utc)) if first is None
+                             else logged(None, names, None))
+    return store.publish_together(tables)["listings"]
+
+
+def resume_export(spark: SparkSession, root: str, skip: int | None = None, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """An export that breaks off after ``skip`` staged products (default: half of them) and the run that finishes it.
+
+    Returns every product written, with its action and the run that wrote it.
+    """
+    store = TableStore(spark, new_run_dir(spark, "resumed-export"))
+    if skip is None:
+        since = delta.watermark_value(read_table(spark, root, "export_runs"))
+        skip = staged_products(spark, root, since, profile).count() // 2
+    written = []
+    for run, first in ((1, skip), (2, None)):
+        apply_export(spark, root, profile=profile, store=store, first=first)
+        written.append(store.read("exported").select("custom_seller_identifier", "gtin", "action", F.lit(run).alias("run")))
+    return written[0].unionByName(written[1])
 
 
 def export_cycle(spark: SparkSession, root: str, now: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc),

@@ -22,6 +22,11 @@ def resolve(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
+def file_uri(folder_uri: str, path: str) -> str:
+    """A path on the folder's filesystem, written the way the folder is."""
+    return folder_uri.rstrip("/") + path[len(resolve(folder_uri)[1].rstrip("/")):]
+
+
 def write_bytes(folder_uri: str, name: str, data: bytes, overwrite: bool = True) -> str:
     """Write ``data`` as ``<folder>/<name>`` (the name may hold subfolders); refuses an existing file unless ``overwrite``."""
     filesystem, folder = resolve(folder_uri)

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import lpad_to
+from ..session import ship_package
+from ..state import TableStore
+from . import archives
 
 IMAGE_SUFFIX = "JPG"
 ORPHAN_NAME = r"^EAN_([0-9]{10,13})\.(jpg|JPG)$"
@@ -48,6 +55,57 @@ def ingest_image_files(files: DataFrame, keep_position: bool = False) -> DataFra
                        F.split_part(F.col("path"), F.lit("/"), F.lit(1)).alias("shard"))
 
 
+def store_pictures(store: TableStore, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep the pictures among listed archive members; returns the picture table and the members that could not be read.
+
+    The last member in arrival order (archive, position, archive path) wins a
+    logical path, whatever round brings it. Winners are chosen by name first;
+    then only their bytes are copied, each to ``<store>/picture_files/<run>/<logical
+    path>``. The table names each picture's ``file`` and is published when all
+    are there, so readers never meet a missing or half-written one.
+    """
+    named = members.where("error is null").where(is_image_member(F.col("member"))).withColumn("ean", image_ean(F.col("member")))
+    fresh = named.select(logical_path(F.col("ean"), image_extension(F.col("member"))).alias("logical"), "archive", "position",
+                         F.col("path").alias("source"), "ean", "member", "size", F.lit(None).cast("string").alias("file"))
+    held = store.read("pictures")
+    both = fresh if held is None else fresh.unionByName(held.withColumnRenamed("path", "logical"))
+    best = both.groupBy("logical").agg(F.max(F.struct("archive", "position", "source", "file", "ean", "member", "size")).alias("w"))
+    best = best.select("logical", "w.*").checkpoint()
+    folder = f"{store.root}/picture_files/{uuid.uuid4().hex}"
+    won = best.where("file is null").drop("file")
+    copied = archives.copy_members(won.select(F.col("source").alias("path"), "archive", "member", "position", "size", "ean",
+                                              F.lit(None).cast("string").alias("error"), F.col("logical").alias("target")), folder).checkpoint()
+    columns = ["path", "archive", "position", "source", "ean", "member", "size", "file"]
+    kept = best.where("file is not null").withColumnRenamed("logical", "path").select(columns)
+    fresh = copied.where("error is null").withColumnsRenamed({"path": "source", "target": "path"}).select(columns)
+    # Where a winner cannot be read, the picture held before stays.
+    lost = copied.where("error is not null")
+    if held is not None:
+        kept = kept.unionByName(held.join(lost.select(F.col("target").alias("path")), "path", "left_semi").select(columns))
+    return store.publish("pictures", kept.unionByName(fresh)), lost.select("path", "error")
+
+
+def read_back(pictures: DataFrame) -> DataFrame:
+    """``path``, ``length`` and ``sha256`` of every stored picture, from the bytes in its file."""
+    def run(batches):
+        from ..sinks.files import resolve
+
+        for batch in batches:
+            found = []
+            for path, file in zip(batch["path"], batch["file"]):
+                filesystem, name = resolve(file)
+                digest, length = hashlib.sha256(), 0
+                with filesystem.open_input_stream(name) as stream:
+                    while piece := stream.read(1 << 20):
+                        digest.update(piece)
+                        length += len(piece)
+                found.append((path, length, digest.hexdigest()))
+            yield pd.DataFrame(found, columns=["path", "length", "sha256"])
+
+    ship_package(pictures.sparkSession)
+    return pictures.select("path", "file").mapInPandas(run, "path string, length long, sha256 string")
+
+
 def non_image_members(files: DataFrame) -> DataFrame:
     """Members of image archives that are not images, for the import report."""
     return files.filter(~is_image_member(F.col("member"))).select("archive", "position", "member")

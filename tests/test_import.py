@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import hashlib
 import os
 import zipfile
 
+from pyspark.sql import functions as F
+
 from shelfspark.plans import export_jobs, ingest_jobs
-from shelfspark.sources import csv_tables
+from shelfspark.sources import archives, csv_tables, images
 from shelfspark.sources.tables import read_table
 from shelfspark.state import TableStore
 
@@ -23,8 +26,8 @@ def product(record_id: str) -> str:
 
 
 def test_import_of_equal_names_nested_members_and_several_pages(spark, scratch_dir):
-    archives = {"a/FEED.zip": ("X.XML", "91001"), "b/FEED.zip": ("X.XML", "91002"), "b/NEXT.zip": ("sub/X.XML", "91003")}
-    for name, (member, record_id) in archives.items():
+    landed = {"a/FEED.zip": ("X.XML", "91001"), "b/FEED.zip": ("X.XML", "91002"), "b/NEXT.zip": ("sub/X.XML", "91003")}
+    for name, (member, record_id) in landed.items():
         os.makedirs(os.path.dirname(f"{scratch_dir}/landing/{name}"), exist_ok=True)
         with zipfile.ZipFile(f"{scratch_dir}/landing/{name}", "w") as archive:
             archive.writestr(member, f"<ONIXmessage><header><m182>20240102</m182></header>{product(record_id)}</ONIXmessage>")
@@ -34,11 +37,82 @@ def test_import_of_equal_names_nested_members_and_several_pages(spark, scratch_d
     ledger = ingest_jobs.ingest_feeds(spark, f"{scratch_dir}/landing", store, read_table(spark, sf_dir("sf0.001"), "product_store"),
                                       now=dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), page=3)
     outcome = {"/".join(r["path"].split("/")[-2:]): r["success"] for r in ledger.collect()}
-    assert outcome == {**dict.fromkeys(archives, True), "a/NEXT.zip": False}
+    assert outcome == {**dict.fromkeys(landed, True), "a/NEXT.zip": False}
     found = store.read("catalog").where("record_id in ('91001', '91002', '91003')").select("record_id").collect()
     assert sorted(r[0] for r in found) == ["91001", "91002", "91003"]
 
 
+def feed(date: str, *records: tuple[str, str]) -> str:
+    """A made-up feed file of products with their titles."""
+    return f"<ONIXmessage><header><m182>{date}</m182></header>" + "".join(
+        product(record).replace("Title", title) for record, title in records) + "</ONIXmessage>"
+
+
+def manifest(record: str, url: str) -> str:
+    return f"<content><docid>{record}</docid><link><type>CBILD</type><size>large</size><url>{url}</url></link></content>"
+
+
+# Made-up archives: the newest data stands neither in the first nor in the last one by name.
+ARCHIVES = {
+    "A1.zip": {"F.XML": feed("20240105", ("91001", "new"), ("91002", "tie, first"))},
+    "A2.zip": {"F.XML": feed("20240103", ("91001", "old"), ("91003", "only"))},
+    "A3.zip": {"F.XML": feed("20240105", ("91002", "tie, second"), ("91001", "tie, late"))},
+    "lib_gesamt_1.zip": {"m.xml": manifest("91001", "http://one") + manifest("91003", "http://three")},
+    "lib_gesamt_2.zip": {"m.xml": manifest("91001", "http://two")},
+    "CBILD_1.zip": {"EN_9780000000001_1_CBILD.JPG": "first picture", "note.txt": "no picture"},
+    "CBILD_2.zip": {"EN_9780000000001_1_CBILD.JPG": "second picture", "EN_9780000000002_1_CBILD.JPG": "\x00\xff" * 999},
+}
+
+
+def imported(spark, folder, **options):
+    """Catalog and pictures after importing the made-up archives."""
+    for name, members in ARCHIVES.items():
+        os.makedirs(f"{folder}/landing", exist_ok=True)
+        with zipfile.ZipFile(f"{folder}/landing/{name}", "w") as archive:
+            for member, text in members.items():
+                archive.writestr(member, text)
+    store = TableStore(spark, f"{folder}/state")
+    ledger = ingest_jobs.ingest_feeds(spark, f"{folder}/landing", store, read_table(spark, sf_dir("sf0.001"), "product_store"),
+                                      now=dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), **options)
+    assert {r["success"] for r in ledger.collect()} == {True}
+    catalog = {r["record_id"]: r.asDict() for r in store.read("catalog").where("record_id like '9100%'").collect()}
+    pictures = {}
+    for r in store.read("pictures").collect():
+        with open(r["file"].removeprefix("file:"), "rb") as f:
+            pictures[r["path"]] = (r["archive"], f.read())
+    back = {r["path"]: (r["length"], r["sha256"]) for r in images.read_back(store.read("pictures")).collect()}
+    assert back == {p: (len(b), hashlib.sha256(b).hexdigest()) for p, (_, b) in pictures.items()}
+    return catalog, pictures
+
+
+def test_pages_and_their_order_do_not_change_an_import(spark, scratch_dir):
+    catalog, pictures = imported(spark, f"{scratch_dir}/whole")
+    assert {r: (c["title"], c["front_url"]) for r, c in catalog.items()} == {
+        "91001": ("new", "http://two"), "91002": ("tie, first", None), "91003": ("only", "http://three")}
+    assert pictures == {"001/EAN_9780000000001.jpg": ("CBILD_2.zip", b"second picture"),
+                        "002/EAN_9780000000002.jpg": ("CBILD_2.zip", ("\x00\xff" * 999).encode())}
+    assert imported(spark, f"{scratch_dir}/reversed", page=3, reverse=True) == (catalog, pictures)
+
+
+def test_members_are_copied_in_pieces_and_damage_is_reported(spark, scratch_dir):
+    big = os.urandom(1 << 20) * 5
+    with zipfile.ZipFile(f"{scratch_dir}/a.zip", "w") as archive:
+        archive.writestr("big.bin", big)
+        archive.writestr("small.bin", b"to be damaged")
+    with open(f"{scratch_dir}/a.zip", "r+b") as f:
+        at = f.read().index(b"to be damaged")
+        f.seek(at)
+        f.write(b"X")
+    listed = archives.list_members(spark.createDataFrame([(f"file:{scratch_dir}/a.zip",), (f"{scratch_dir}/none.zip",)], "path string"))
+    assert sorted((r["member"] or "", r["size"]) for r in listed.collect()) == [("", None), ("big.bin", len(big)), ("small.bin", 13)]
+    good = listed.where("error is null")
+    copied = {r["member"]: r for r in archives.copy_members(good.withColumn("target", F.concat(F.lit("in/"), "member")), scratch_dir).collect()}
+    with open(copied["big.bin"]["file"], "rb") as f:
+        assert f.read() == big
+    assert copied["small.bin"]["file"] is None and "CRC" in copied["small.bin"]["error"]
+    assert not os.path.exists(f"{scratch_dir}/in/small.bin")
+
+
 def test_csv_load_appends_or_replaces(spark, scratch_dir):
     store = TableStore(spark, f"{scratch_dir}/state")
     schema = spark.createDataFrame([], "id string, amount int").schema
