@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import enrich, merge, render
 from ..profile import DEFAULT_PROFILE, Profile
 from ..session import new_run_dir
-from ..sources import html, images, media
+from ..sources import csv_tables, html, images, media
 from ..sources.tables import read_table
 from ..state import TableStore
 
@@ -286,3 +286,19 @@ def render_content(spark: SparkSession, root: str, profile: Profile = DEFAULT_PR
     with_text = enrich.attach_descriptions(catalog, stored_descriptions(spark, root))
     with_images = enrich.resolve_images(with_text, stored_image_paths(spark, root), None, profile)
     return render.render_content(with_images, profile).select("record_id", "content", "cover_url", "second_url")
+
+
+def load_description_csv(spark: SparkSession, store: TableStore, path: str, replace: bool = False) -> DataFrame:
+    """Load CSV files of legacy descriptions (ean, text, language) into the stored ones; returns the new table.
+
+    An EAN that is there already, stored or loaded earlier, is refused and
+    reported in ``descriptions_rejects``. ``replace`` empties the table first.
+    ``loaded`` tells the rows that came from the files.
+    """
+    held = None if replace else store.read("descriptions")
+    schema = spark.createDataFrame([], "ean string, text string, language string").schema
+    table = csv_tables.load_table(spark, store, "descriptions", path, schema, "ean", truncate=replace)
+    if held is None:
+        return table.withColumn("loaded", F.lit(True))
+    known = held.select("ean", F.lit(False).alias("loaded"))
+    return table.join(known, "ean", "left").select("ean", "text", "language", F.coalesce("loaded", F.lit(True)).alias("loaded"))

@@ -8,9 +8,9 @@ a key (the first row in file and line order wins), are rejected too.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from ..state import TableStore
 
@@ -19,18 +19,49 @@ from ..state import TableStore
 NO_NULL_MARKER = "\u0000"
 
 
+CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "nullValue": NO_NULL_MARKER, "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """``_file``, ``_line`` (from 1, the header's) and ``record`` (its text) of every record.
+
+    A line begins a record if the quotes before it are even in number. Each split
+    of a file counts its quotes and, for either case, its beginnings; the sums
+    over the splits before it then say which case holds. So a large file is read
+    by many tasks, although its quoted fields may hold line breaks.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_mono"))
+    inside = Window.partitionBy("_file", "_split").orderBy("_mono")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    earlier = inside.rowsBetween(Window.unboundedPreceding, -1)
+    lines = lines.withColumn("_quotes", quotes).withColumn("_odd", F.coalesce(F.sum("_quotes").over(earlier), F.lit(0)) % 2)
+    # A blank line between records is none.
+    begins = {odd: (F.col("_odd") == odd) & ~F.col("value").isin("", "\r") for odd in (0, 1)}
+    splits = lines.groupBy("_file", "_split").agg((F.sum("_quotes") % 2).alias("_turns"), *(F.count_if(c).alias(f"_begins{o}") for o, c in begins.items()))
+    before = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_open", F.coalesce(F.sum("_turns").over(before), F.lit(0)) % 2)
+    splits = splits.withColumn("_records", F.coalesce(F.sum(F.when(F.col("_open") == 0, F.col("_begins0")).otherwise(F.col("_begins1"))).over(before), F.lit(0)))
+    starts = F.when(F.col("_open") == 0, begins[0]).otherwise(begins[1])
+    number = F.col("_records") + F.count_if("_starts").over(inside)
+    numbered = lines.join(splits.select("_file", "_split", "_open", "_records"), ["_file", "_split"]).withColumn("_starts", starts)
+    numbered = numbered.withColumn("_line", number).where(F.col("_starts") | (F.col("_odd") != F.col("_open")))
+    whole = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_split", "_mono", "value"))), lambda x: x["value"]), "\n")
+    return numbered.groupBy("_file", "_line").agg(F.regexp_replace(whole, "\r$", "").alias("record"))
+
+
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """All fields as text plus ``_file`` and ``_line`` (1-based data line within its file)."""
-    raw = (spark.read.option("sep", ";").option("header", "true").option("multiLine", "true")
-           .option("quote", '"').option("escape", '"').option("nullValue", NO_NULL_MARKER)
-           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .option("inferSchema", "false").csv(path))
-    numbered = raw.withColumn("_file", F.col("_metadata.file_path")).withColumn("_mono", F.monotonically_increasing_id())
-    # multiLine reads each file whole in one task, so ids rise in line order within a file
-    first = numbered.groupBy("_file").agg(F.min("_mono").alias("_first"))
-    return (numbered.join(first, "_file")
-            .withColumn("_line", (F.col("_mono") - F.col("_first") + 1).cast("bigint"))
-            .drop("_mono", "_first"))
+    """All fields as text plus ``_file`` and ``_line`` (1-based data record within its file).
+
+    Every file has the same header. Quoted fields may hold separators, quotes and line breaks.
+    """
+    names = spark.read.options(**CSV_OPTIONS).option("header", "true").csv(path).columns
+    schema = StructType([StructField(name, StringType()) for name in names])
+    fields = F.from_csv("record", schema.toDDL(), CSV_OPTIONS)
+    return _records(spark, path).where("_line > 1").select(fields.alias("f"), "_file", (F.col("_line") - 1).alias("_line")).select(
+        "f.*", "_file", "_line")
 
 
 def _typed(col_name: str, data_type) -> F.Column:

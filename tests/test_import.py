@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import glob
 import hashlib
 import os
+import random
 import zipfile
 
 from pyspark.sql import functions as F
@@ -139,3 +141,20 @@ def test_reexport_writes_its_rows(spark, scratch_dir):
     files = glob.glob(f"{scratch_dir}/csv/*.csv")
     written = spark.read.csv(files, sep=";", header=True, multiLine=True, escape='"').select("custom_seller_identifier").collect()
     assert sorted(written) == sorted(rows.select("custom_seller_identifier").collect()) != []
+
+
+def test_a_quoted_csv_file_is_read_in_parts(spark, scratch_dir):
+    rng = random.Random(1)
+    rows = [(str(i), "".join(rng.choices(['a', '"', ";", "\n", "\r\n", " ", "é"], k=rng.randrange(30))), rng.choice(["", " y "]))
+            for i in range(1500)]
+    with open(f"{scratch_dir}/a.csv", "w", newline="", encoding="utf-8") as f:
+        csv.writer(f, delimiter=";", lineterminator="\n").writerows([("id", "text", "note"), *rows])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        assert spark.read.text(scratch_dir).select(F.spark_partition_id()).distinct().count() > 9
+        got = csv_tables.read_csv_lines(spark, scratch_dir).orderBy("_line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert [tuple(x or "" for x in r[:3]) for r in got] == rows
+    assert [r["_line"] for r in got] == list(range(1, 1501))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark.plans import annotation_jobs, delta_jobs, export_jobs, feed_jobs, ledger_jobs, night_jobs
+from shelfspark.plans import annotation_jobs, catalog_jobs, delta_jobs, export_jobs, feed_jobs, ledger_jobs, night_jobs
+from shelfspark.sources.html import parse_description
 from shelfspark.sources.tables import read_table
 from shelfspark.state import TableStore
 
@@ -79,3 +81,28 @@ def test_a_broken_run_is_logged_and_changed_products_come_again(spark, scratch_d
     again = {r[0] for r in store.read("exported").select("custom_seller_identifier").collect()}
     assert again & set(sent) == {min(sent)}
     assert store.read("export_runs").orderBy(F.desc("id")).first().number_of_products == len(again)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_refreshed_descriptions(spark, scale):
+    folder = sf_dir(scale)
+
+    def rows(name):
+        return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+    done = {r["path"].rsplit("/", 1)[-1] for r in rows("download_ledger") if r["success"]}
+    pending = {r[0].rsplit("/", 1)[-1] for r in ledger_jobs.pending_files(spark, folder, NOW, limit=10**6).select("path").collect()} - done
+    texts = {True: {}, False: {}}
+    for page in sorted(rows("description_pages"), key=lambda r: (r["archive"], r["position"])):
+        status, ean, text = parse_description(page["html"])
+        if status == "ok" and page["archive"] in done | pending:
+            texts[page["archive"] in done][ean] = text
+    live = {r["custom_seller_identifier"] for r in rows("listings") if r["action"] != "delete"}
+    categories = {r[0]: r[1] for r in catalog_jobs.assign_categories(spark, folder).select("record_id", "categories").collect()}
+    want = set()
+    for r in rows("product_store"):
+        new, old = texts[False].get(r["ean"]), texts[True].get(r["ean"])
+        if new is not None and new != old and r["record_id"] in live:
+            gone = r["notification_type"] == "05" or not categories[r["record_id"]]
+            want.add((r["record_id"], r["ean"], new, old is None, "delete" if gone else ""))
+    assert {tuple(r) for r in night_jobs.refresh_descriptions(spark, folder).collect()} == want and want
