@@ -72,10 +72,10 @@ def shard_rows(rows: DataFrame, key: str, dimensions: Sequence[Column], shards:
     cell = F.lit(0)
     for code in dimensions:
         cell = cell * (1 << bits) + code
-    placed = rows.drop("shard", "slot").withColumn("_place", F.get(places, cell)).checkpoint()
-    total = placed.count()
+    placed = rows.drop("shard", "slot").withColumn("_place", F.get(places, cell))
     # At most one row per cell of the grid, so these go to every task. A full cell is numbered in several parts.
-    per_place = placed.groupBy("_place").agg(F.count("*").alias("_rows"))
+    per_place = placed.groupBy("_place").agg(F.count("*").alias("_rows")).checkpoint()
+    total = per_place.agg(F.sum("_rows")).first()[0] or 0
     earlier = Window.orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
     per_place = per_place.select("_place", F.ceil(F.col("_rows") / SLICE_ROWS).alias("_parts"),
                                  F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))

@@ -27,12 +27,13 @@ _BRACKETS = r"[(\[][0-9]{1,6}+[)\]]"
 _GOES_ON = r"(?:(?<=[0-9A-Za-z][0-9A-Za-z_/-]{5})|(?=[-./_][0-9A-Za-z(\[]| [0-9A-Z(\[]|[(\[][0-9]{1,6}[)\]]))"
 #: What may be an unseen identifier: parts with digits, joined by single separators or brackets. Letters alone may
 #: stand before or between them. After a space only capitals and digits go on, and only if the part before is short.
-_CANDIDATE = (
-    rf"(?<![0-9A-Za-z])\+?(?:{_BRACKETS}(?=[ ./-]?[A-Za-z]{{0,8}}[0-9])|(?:[A-Za-z]++[-/_]){{0,3}}+{_PART}{_GOES_ON})"
+_CANDIDATE_START = (
+    rf"(?<![0-9A-Za-z])\+?(?:{_BRACKETS}(?=[ ./-]?[A-Za-z]{{0,8}}[0-9])|(?:[A-Za-z]++[-/_]){{0,3}}+{_PART}{_GOES_ON})")
+_CANDIDATE_REST = (
     rf"(?:(?<=[)\]])[ ./-]?{_PART}"
     rf"|(?:[-/_][A-Za-z]{{1,12}}+(?![0-9A-Za-z])){{0,2}}+[-./_]{_PART}"
     rf"|(?<![0-9A-Za-z]{{7}})(?:[ ./-]?{_BRACKETS}|(?: [A-Z]{{4}}(?= [0-9]))?+ [A-Z]{{0,3}}+[0-9][0-9A-Z]*+(?![a-z]))"
-    r"){0,15}+(?:-[A-Za-z](?![0-9A-Za-z]))?+")
+    r"){0,%d}+(?:-[A-Za-z](?![0-9A-Za-z]))?+")
 _SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 KINDS = ("email", "ip", "card", "phone", "other")
 
@@ -69,42 +70,51 @@ def known_spans(text: Column) -> Column:
     return F.concat(email, ip, card, phone)
 
 
-def _candidates(text: Column, known: Column) -> Column:
+def _candidates(text: Column, known: Column, max_parts: int) -> Column:
     """Spans outside the known ones that look like an identifier of at least six letters and digits."""
+    pattern = _CANDIDATE_START + _CANDIDATE_REST % (max_parts - 1)
+
     def blank(rest: Column, span: Column) -> Column:
         length = span["end"] - span["start"]
         return F.overlay(rest, F.repeat(F.lit("\n"), length), span["start"] + 1, length)
 
-    found = _found(F.aggregate(known, text, blank), "other", _CANDIDATE)
+    found = _found(F.aggregate(known, text, blank), "other", pattern)
     found = F.filter(found, lambda s: F.length(F.regexp_replace(s["value"], "[^0-9A-Za-z]", "")) >= 6)
-    return F.when(text.rlike(_CANDIDATE), found).otherwise(F.array().cast(_SPAN))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPAN))
+
 
+def _context(text: Column, start: Column, reach: int) -> Column:
+    """The lexical pattern before a place: a label such as ``id:``, or else the two words before it.
 
-def _context(text: Column, start: Column) -> Column:
-    """The lexical pattern before a place: a label such as ``id:``, or else the two words before it."""
-    before = F.lower(F.substring(text, F.greatest(start - 40, F.lit(0)) + 1, F.least(start, F.lit(40))))
-    label = F.regexp_extract(before, r"(?<!\S)(\S*[^\s\d]\s?[=:#]\s?[\"']?)$", 1)
+    One that does not fit into ``reach`` characters is no pattern, because its visible end may be that of another one.
+    """
+    before = F.lower(F.substring(text, F.greatest(start - reach, F.lit(0)) + 1, F.least(start, F.lit(reach))))
+    # A label may begin where the text begins, but not where the view is cut.
+    is_cut = (start > reach) & F.substring(text, start - reach, 1).rlike(r"\S")
+    label = F.regexp_extract(F.concat(F.when(is_cut, "").otherwise(" "), before), r"\s(\S*[^\s\d]\s?[=:#]\s?[\"']?)$", 1)
     return F.when(label != "", label).otherwise(F.regexp_extract(before, r"\s(\S+\s+\S+\s+)$", 1))
 
 
-def find_identifiers(docs: DataFrame, rounds: int = 3, sure: float = 0.8, least_values: int = 3) -> DataFrame:
+def find_identifiers(docs: DataFrame, rounds: int = 3, sure: float = 0.8, least_values: int = 3, reach: int = 40,
+                     max_parts: int = 16) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end, value) of every document, by kind, then place.
 
     Kinds: email, ip, card, phone, and other for values found by context. Places
     count characters; ends are exclusive. A pattern is used if it precedes at
     least ``least_values`` different values and its mean score, counting one
-    unsupported value more, is ``sure``. A null or empty text has no spans.
+    unsupported value more, is ``sure``. Patterns of up to ``reach`` characters are
+    learnt, and values of up to ``max_parts`` parts found. A null or empty text has no spans.
     Repeated rows stay; null ids are allowed. Other columns are not read.
     """
     shared_dir(docs.sparkSession)
     text = F.col("text")
     read = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     read = read.select("doc_id", "text", F.xxhash64("text").alias("_text"), known_spans(text).alias("known"))
-    read = read.withColumn("free", _candidates(text, F.col("known")))
+    read = read.withColumn("free", _candidates(text, F.col("known"), max_parts))
 
     def with_context(spans: str) -> Column:
         return F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-                                                     s["value"].alias("value"), _context(text, s["start"]).alias("pattern")))
+                                                     s["value"].alias("value"), _context(text, s["start"], reach).alias("pattern")))
 
     found = read.select("doc_id", "_text", with_context("known").alias("known"), with_context("free").alias("free")).checkpoint()
     pairs = (found.select(F.explode(F.concat("known", "free")).alias("s")).where("s.pattern != ''")

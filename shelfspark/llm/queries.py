@@ -52,13 +52,12 @@ def grade_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents in 40 shards of equal row counts, close in source, language and size."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    docs = read_table(spark, sf_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
-        hilbert.by_hash(F.col("source"), 4).alias("source_code"), hilbert.by_hash(F.col("lang"), 4).alias("lang_code"))
-    codes = [F.col("source_code"), F.col("lang_code"), hilbert.by_magnitude(F.col("size"), 4, smallest=16)]
-    return hilbert.shard_rows(docs, "doc_id", codes, shards=40, bits=4).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    text = F.coalesce("text", F.lit(""))
+    size = (F.octet_length(text) + 16).cast("long")
+    codes = [hilbert.by_hash(F.col("source"), 4), hilbert.by_hash(F.col("lang"), 4), hilbert.by_magnitude(size, 4, smallest=16)]
+    sharded = hilbert.shard_rows(read_table(spark, sf_dir, "documents"), "doc_id", codes, shards=40, bits=4)
+    return sharded.select("doc_id", size.alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.lit("rows").alias("law"),
+                          "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def judge_urls(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from ..session import shared_dir
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Endings of several labels under which anyone can register a name.
+LONG_SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.za", "co.in", "co.jp", "ne.jp",
+                 "or.jp", "co.kr", "com.br", "com.cn", "com.mx", "com.tr")
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -53,18 +56,25 @@ def _pull(groups: DataFrame) -> float:
     return min(max(1 / between - 1, 1.0), 1000.0)
 
 
-def host_reputation(hosts: DataFrame, outcomes: DataFrame, sureness: float = 1.64) -> DataFrame:
+def suffix_size(host: Column, long_suffixes: Sequence[str]) -> Column:
+    """Labels in the host's suffix: those of the longest of ``long_suffixes`` that it ends with, or one."""
+    fits = [F.when(host.endswith("." + suffix), suffix.count(".") + 1) for suffix in sorted(long_suffixes, key=len, reverse=True)]
+    return F.coalesce(*fits, F.lit(1))
+
+
+def host_reputation(hosts: DataFrame, outcomes: DataFrame, sureness: float = 1.64, long_suffixes: Sequence[str] = LONG_SUFFIXES) -> DataFrame:
     """``host``, ``bad_share`` and ``surely_bad``, a lower bound of the share, for each distinct host.
 
     ``hosts`` has ``host``; ``outcomes`` has ``host`` and ``is_bad`` (boolean,
     nulls ignored), one row per labelled page. A host without labelled pages has its
     domain's estimate, else its suffix's, else the overall one. Without any
-    outcome all shares are 0.
+    outcome all shares are 0. The registered domain is one label more than the
+    suffix, which is the last label or the longest fitting one of ``long_suffixes``.
     """
     shared_dir(hosts.sparkSession)
     labels = F.split("host", r"\.")
-    names = [F.col("host"), F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), "."),
-             F.element_at(labels, -1)]
+    size = suffix_size(F.col("host"), long_suffixes)
+    names = [F.col("host"), *(F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n), ".") for n in (size + 1, size))]
     levels = ["host", "domain", "suffix"]
     known = (outcomes.where("is_bad is not null and host is not null").groupBy("host")
              .agg(F.count("*").alias("pages"), F.sum(F.col("is_bad").cast("int")).alias("bad"))

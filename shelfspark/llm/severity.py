@@ -72,7 +72,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, min_docume
     """Fit the model to at most ``max_rows`` labelled documents, chosen by a seeded hash of their id.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0/1); rows with a null in either are
-    skipped, and texts with equal words count once. Labels only say whether a text is toxic, so
+    skipped, and texts with equal words count once. With a column ``grade`` (0, 1, 2, ...) in place of
+    ``toxic`` the model learns those grades. Otherwise labels only say whether a text is toxic, so
     toxic texts get grade 1, 2 or 3 by how many different toxic words they hold:
     up to one, up to three, or more. A word counts as toxic, and becomes a
     feature, if ``min_documents`` sampled texts hold it, a larger part of the toxic texts than of
@@ -90,13 +91,14 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, min_docume
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(words, pa.binary())], schema=schema)
 
     # The sample holds at most max_rows pairs of numbers, so it can go to every task.
-    sample = (labels.select("doc_id", F.col("toxic").cast("int")).dropna()
+    graded = "grade" in labels.columns
+    sample = (labels.select("doc_id", F.col("grade" if graded else "toxic").cast("int").alias("toxic")).dropna()
               .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "toxic").limit(max_rows))
     texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(sample), "doc_id")
     table = texts.select("text", "toxic").mapInArrow(read, "toxic int, words binary").toArrow()
     found = dict(sorted(zip(table["words"].to_pylist(), table["toxic"].to_pylist(), strict=True)))
-    return fit([np.frombuffer(w, np.uint64) for w in found], np.array(list(found.values()), int) > 0,
-               min_documents, min_lift)
+    values = np.array(list(found.values()), int)
+    return fit([np.frombuffer(w, np.uint64) for w in found], values > 0, min_documents, min_lift, values if graded else None)
 
 
 def _surprise(part: np.ndarray, held: np.ndarray, share: float) -> np.ndarray:
@@ -104,8 +106,9 @@ def _surprise(part: np.ndarray, held: np.ndarray, share: float) -> np.ndarray:
     return part * np.log(np.maximum(part, 1) / (held * max(share, 1e-9)))
 
 
-def fit(sets: list[np.ndarray], toxic: np.ndarray, min_documents: int, min_lift: float) -> SeverityModel:
-    """The model for word sets and their labels."""
+def fit(sets: list[np.ndarray], toxic: np.ndarray, min_documents: int, min_lift: float,
+        grades: np.ndarray | None = None) -> SeverityModel:
+    """The model for word sets and their labels, and their grades where those are known."""
     nothing = SeverityModel(np.empty(0, np.uint64), np.empty(0), np.empty(0))
     if not toxic.any():
         return nothing
@@ -121,7 +124,8 @@ def fit(sets: list[np.ndarray], toxic: np.ndarray, min_documents: int, min_lift:
     cells = marked[codes]
     rows, columns = rows[cells], (np.cumsum(marked) - 1)[codes[cells]]
     counts = np.bincount(rows, minlength=len(sets))
-    grades = np.where(toxic, np.digitize(counts, [2, 4]) + 1, 0)
+    if grades is None:
+        grades = np.where(toxic, np.digitize(counts, [2, 4]) + 1, 0)
     # Toxic texts count no more than clean ones in all, or a text without any known word would pass for toxic.
     weights, thresholds = fit_ordinal(rows, columns, int(marked.sum()), grades, np.where(toxic, min(1, 1 / share - 1), 1.0))
     return SeverityModel(words[marked], weights, thresholds)

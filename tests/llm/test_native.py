@@ -101,3 +101,11 @@ def test_mix_meets_targets(spark, monkeypatch, slice_rows):
         own = [r for r in got if r.source == source]
         assert abs(own[0].target - target) < 1e-6 and abs(sum(r.taken for r in own) - target) <= 1
     assert mixing.mix_documents(docs.limit(0), weights).count() == 0
+
+
+def test_sites_under_a_long_suffix_have_their_own_domain(spark):
+    outcomes = spark.createDataFrame([(f"www{i % 5}.{site}.co.uk", site == "bad") for i in range(40) for site in ("bad", "good")],
+                                     "host string, is_bad boolean")
+    hosts = spark.createDataFrame([("new.bad.co.uk",), ("new.good.co.uk",), ("co.uk",)], "host string")
+    shares = {r.host: r.bad_share for r in reputation.host_reputation(hosts, outcomes).collect()}
+    assert shares["new.bad.co.uk"] > 0.8 > 0.2 > shares["new.good.co.uk"]

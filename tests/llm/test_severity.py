@@ -47,3 +47,14 @@ def test_defaults_work_at_any_toxic_share(spark, clean_in_ten):
     model = severity.train(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
     odd = spark.createDataFrame([(-1, None, 0), (-2, "new words", 0)], table.schema)
     assert all(r.is_toxic == bool(r.toxic) for r in severity.grade_severity(table.union(odd), model).collect())
+
+
+# The words are made up; "bad" and "awful" stand for toxic language.
+def test_learns_given_grades(spark):
+    rows = [(i, f"plain text {chr(97 + i % 26)}{chr(97 + i // 26)} " + ["", "bad", "awful"][i % 3]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 3) for i in range(300)], "doc_id long, grade int")
+    model = severity.train(docs, labels)
+    assert len(model.thresholds) == 2
+    plain, bad, awful = model.expected(["a text", "a bad text", "an awful text"])
+    assert plain < 0.5 < bad < 1.5 < awful

@@ -91,3 +91,17 @@ def test_context_reveals_identifiers_with_separators(spark):
     assert sorted(got) == [(i, v, v) for i, v in enumerate([*values, "+1 (826) 555-4081", "AB7654321"])]
     hard = ["a-" * 50_000, "a1-" * 50_000, "1 " * 50_000, "(1" * 50_000, "+" * 50_000, "a" * 100_000 + "1"]
     assert identifiers.find_identifiers(spark.createDataFrame(list(enumerate(hard)), docs.schema)).count() == len(hard)
+
+
+# The labels and numbers are made up for the test.
+def test_a_label_longer_than_the_reach_is_no_pattern(spark):
+    long = "x" * 30
+    rows = [f"{kind}{long}: {value}" for kind in ("safe", "open") for value in ("me@mail.org", "you@mail.org", "us@mail.org", "all@mail.org")]
+    docs = spark.createDataFrame(list(enumerate([*rows, f"safe{long}: AB-123456", f"lot{long}: AB-123457"])), "doc_id long, text string")
+
+    def others(reach):
+        found = identifiers.find_identifiers(docs, reach=reach, least_values=3, sure=0.6)
+        return sorted(s.value for r in found.collect() for s in r.spans if s.kind == "other")
+
+    assert others(40) == ["AB-123456"]
+    assert others(20) == []
