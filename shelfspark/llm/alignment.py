@@ -31,6 +31,8 @@ from .arrow import slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of a text that are encoded and aligned at once.
 PART_CHARS = 1 << 19
+#: Bytes of text that share a list of id pairs; their groups take several times as much.
+SLICE_BYTES = 2 << 20
 #: A space between letters: both tokenizers begin a token there.
 _CUT = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])")
 
@@ -168,7 +170,7 @@ def align_documents(docs: DataFrame, ranks_file: str, model_file: str, part_char
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = _tokenizers(*files.value)
         first = TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(slices(batches)):
+        for number, batch in enumerate(slices(batches, size=SLICE_BYTES)):
             found = [both.aligned(text, part_chars) for text in batch.column("text").to_pylist()]
             links = [f[4] for f in found]
             pairs, places, counts = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)

@@ -14,8 +14,8 @@ SLICE_BYTES = 8 << 20
 SLICE_ROWS = 1 << 16
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of text and at most ``SLICE_ROWS``; a longer text stands alone."""
+def slices(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text and at most ``SLICE_ROWS``; a longer text stands alone."""
     for batch in batches:
         column = batch.column(text)
         if not batch.num_rows:
@@ -24,7 +24,7 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa
         at = 0
         while at < batch.num_rows:
             start = sizes[at - 1] if at else 0
-            end = max(at + 1, min(at + SLICE_ROWS, int(np.searchsorted(sizes, start + SLICE_BYTES, side="right"))))
+            end = max(at + 1, min(at + SLICE_ROWS, int(np.searchsorted(sizes, start + size, side="right"))))
             yield batch.slice(at, end - at)
             at = end
 
