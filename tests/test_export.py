@@ -12,6 +12,7 @@ import pytest
 
 from shelfspark.operators import enrich, render
 from shelfspark.plans import export_jobs, ledger_jobs
+from shelfspark.state import TableStore
 
 from .conftest import assert_matches_sql, sf_dir
 
@@ -192,8 +193,7 @@ def test_second_export_without_catalog_change_stages_nothing(spark, scratch_dir,
     assert first > 0
     listings = export_jobs.apply_export(spark, folder, now=now, date="2030-01-01")
     run_dir = os.path.dirname(os.path.dirname(os.path.dirname(listings.inputFiles()[0].removeprefix("file:"))))
-    runs_dir = os.path.join(run_dir, "export_runs")
-    runs = spark.read.parquet(os.path.join(runs_dir, os.listdir(runs_dir)[0]))
+    runs = TableStore(spark, run_dir).read("export_runs")
     assert runs.count() == read_table(spark, folder, "export_runs").count() + 1
     for name in TABLES:
         df = {"listings": listings, "export_runs": runs}.get(name) or read_table(spark, folder, name)
