@@ -31,6 +31,8 @@ from .arrow import slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of a text that are encoded and aligned at once.
 PART_CHARS = 1 << 19
+#: Tokens of short texts that are aligned together.
+TOKENS_AT_ONCE = 1 << 17
 #: Bytes of text that share a list of id pairs; their groups take several times as much.
 SLICE_BYTES = 2 << 20
 #: A space between letters: both tokenizers begin a token there.
@@ -114,23 +116,39 @@ class _Tokenizers:
             return a.astype(np.int64), np.array(b, np.int64)
         return None
 
-    def aligned(self, text: str | None, part_chars: int) -> tuple[int, int, int, str, np.ndarray]:
-        """Tokens of both, groups, the groups as text, and the id pair of each link."""
-        counts, groups, links = np.zeros(3, np.int64), [], []
-        for part in parts(text or "", part_chars):
-            coded = self.encode(part)
-            if coded is None:
-                return 0, 0, 0, "", np.empty(0, np.int64)
-            a, b = coded
-            a_groups, b_groups, i, j = align(self.a_sizes[a], self.b_sizes[b])
-            counts += len(a), len(b), a_groups[-1] + 1
-            links.append(a[i] << 32 | b[j])
-            # The first tokenizer's ids come first in a group; the last id of each side is followed by another sign.
-            after_a, after_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
-            after_a[i], after_b[j] = self.n, 2 * self.n
-            order = np.argsort(np.concatenate((2 * a_groups, 2 * b_groups + 1)), kind="stable")
-            groups.append("".join(self.names[np.concatenate((a + after_a, b + after_b))[order]].tolist()))
-        return *counts.tolist(), "".join(groups)[:-1], np.concatenate(links) if links else np.empty(0, np.int64)
+    def aligned(self, texts: list[str | None], part_chars: int) -> list[tuple[int, int, str, np.ndarray]]:
+        """For each text: tokens of both, the groups as text, and the id pair of each link, one per group."""
+        found = [([0, 0], [], [np.empty(0, np.int64)]) for _ in texts]
+        held, size = [], 0
+        for place, text in zip(found, texts, strict=True):
+            coded = [self.encode(part) for part in parts(text or "", part_chars)]
+            if all(ids is not None for ids in coded):
+                held += [(place, *ids) for ids in coded]
+                size += sum(len(a) for a, _ in coded)
+            if size > TOKENS_AT_ONCE:
+                self._align(held)
+                held, size = [], 0
+        if held:
+            self._align(held)
+        return [(*counts, "".join(groups)[:-1], np.concatenate(links)) for counts, groups, links in found]
+
+    def _align(self, held: list[tuple]) -> None:
+        """Align parts of texts as one run of bytes; both tokenizers end a token where a part ends."""
+        a, b = np.concatenate([ids for _, ids, _ in held]), np.concatenate([ids for *_, ids in held])
+        a_groups, b_groups, i, j = align(self.a_sizes[a], self.b_sizes[b])
+        # The first tokenizer's ids come first in a group; the last id of each side is followed by another sign.
+        after_a, after_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        after_a[i], after_b[j] = self.n, 2 * self.n
+        order = np.argsort(np.concatenate((2 * a_groups, 2 * b_groups + 1)), kind="stable")
+        signs = self.names[np.concatenate((a + after_a, b + after_b))[order]]
+        a_ends = np.cumsum([len(ids) for _, ids, _ in held])
+        ends = a_ends + np.cumsum([len(ids) for *_, ids in held])
+        links = np.split(a[i] << 32 | b[j], np.searchsorted(i, a_ends[:-1]))
+        for ((counts, groups, pairs), own_a, own_b), own_signs, own_links in zip(held, np.split(signs, ends[:-1]), links, strict=True):
+            counts[0] += len(own_a)
+            counts[1] += len(own_b)
+            groups.append("".join(own_signs.tolist()))
+            pairs.append(own_links)
 
 
 def parts(text: str, size: int) -> Iterator[str]:
@@ -171,15 +189,15 @@ def align_documents(docs: DataFrame, ranks_file: str, model_file: str, part_char
         both = _tokenizers(*files.value)
         first = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(slices(batches, size=SLICE_BYTES)):
-            found = [both.aligned(text, part_chars) for text in batch.column("text").to_pylist()]
-            links = [f[4] for f in found]
+            found = both.aligned(batch.column("text").to_pylist(), part_chars)
+            links = [f[3] for f in found]
             pairs, places, counts = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
             ends = np.cumsum([len(x) for x in links])
             rest = [None] * (len(found) - 1)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([first + number] * len(found), pa.int64()),
-                *(pa.array([f[c] for f in found], pa.int64()) for c in range(3)), pa.array([len(x) for x in links], pa.int64()),
-                pa.array([f[3] for f in found], pa.string()),
+                *(pa.array([f[c] for f in found], pa.int64()) for c in range(2)), *[pa.array([len(x) for x in links], pa.int64())] * 2,
+                pa.array([f[2] for f in found], pa.string()),
                 pa.array([p.astype("<u4").tobytes() for p in np.split(places, ends[:-1])], pa.binary()),
                 pa.array([pairs.astype("<i8").tobytes(), *rest], pa.binary()),
                 pa.array([counts.astype("<i8").tobytes(), *rest], pa.binary()),
