@@ -218,14 +218,13 @@ def read_media_links(spark: SparkSession, root: str, base_url: str = DEFAULT_MED
 def best_media(spark: SparkSession, root: str, base_url: str = DEFAULT_MEDIA_BASE_URL,
                user: str = DEFAULT_MEDIA_USER, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Best-size URL per manifest entry and type."""
-    links = media.read_media_links(read_table(spark, root, "media_manifests"), base_url, user)
-    return media.best_media(links, profile)
+    best = media.best_media(read_table(spark, root, "media_manifests"), base_url, user, profile)
+    return best.dropDuplicates([*media.ENTRY_KEY, "type"])
 
 
 def media_patched_catalog(catalog: DataFrame, manifests: DataFrame, now, base_url: str, user: str,
                           profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    links = media.read_media_links(manifests, base_url, user)
-    patches = media.media_patches(media.best_media(links, profile), profile)
+    patches = media.media_patches(media.best_media(manifests, base_url, user, profile), profile)
     return media.patch_catalog(catalog, patches, now, profile)
 
 
@@ -248,8 +247,8 @@ def media_patch_report(spark: SparkSession, root: str, base_url: str = DEFAULT_M
     URLs) and ``no_product`` (no catalog row has that record id, so the
     import skips it). Nothing is published.
     """
-    links = media.read_media_links(read_table(spark, root, "media_manifests"), base_url, user)
-    patches = media.media_patches(media.best_media(links, profile), profile)
+    manifests = read_table(spark, root, "media_manifests")
+    patches = media.media_patches(media.best_media(manifests, base_url, user, profile), profile)
     return media.patch_outcomes(read_table(spark, root, "product_store"), patches, profile)
 
 

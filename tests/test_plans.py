@@ -10,6 +10,7 @@ import datetime as dt
 
 from shelfspark.operators import merge, normalize
 from shelfspark.plans import catalog_jobs, delta_jobs, feed_jobs
+from shelfspark.sources import media
 from shelfspark.sources.tables import read_table
 
 from .conftest import sf_dir
@@ -63,3 +64,8 @@ def test_watermark_filter_reaches_the_scan(spark, capsys):
 def test_delta_actions_stay_in_the_jvm(spark, capsys):
     plan = plan_text(delta_jobs.export_delta_actions(spark, sf_dir("sf0.001"), since=dt.datetime(2024, 1, 1)), capsys)
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_media_patches_shuffle_once(spark, capsys):
+    best = media.best_media(read_table(spark, sf_dir("sf0.001"), "media_manifests"), "https://media.example.net", "shop")
+    assert plan_text(media.media_patches(best), capsys).count("Exchange") == 1
