@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import utc_timestamp, utc_timestamp_ntz
 from shelfspark.plans import export_jobs
 from shelfspark.sinks import listing_csv
-from shelfspark.sources import onix
+from shelfspark.sources import html, onix
 from shelfspark.state import TableStore
 from shelfspark.streaming import feeds
 from tests.conftest import sf_dir
@@ -82,3 +85,66 @@ def test_stream_goes_on_in_an_old_store(spark, scratch_dir):
     first, second = ({r.record_id: r for r in df.where("replaced").collect()} for df in results)
     assert first and set(first) < set(second)
     assert all(second[i].updated_at == r.updated_at for i, r in first.items())
+
+
+def test_a_broken_catalog_stream_goes_on_and_writes_the_catalog_once(spark, scratch_dir, monkeypatch):
+    folder = sf_dir("sf0.001")
+    rows = spark.read.parquet(f"{folder}/onix_products.parquet")
+    catalog = spark.read.parquet(f"{folder}/product_store.parquet")
+    rows.repartition(6).write.parquet(f"{scratch_dir}/landing")
+    store = TableStore(spark, f"{scratch_dir}/store")
+
+    def run(checkpoint: str, target: TableStore, files: int):
+        return feeds.stream_catalog_feed(spark, f"{scratch_dir}/landing", target, f"{scratch_dir}/{checkpoint}", catalog,
+                                         dt.datetime(2025, 1, 1, tzinfo=UTC), as_of="20250101", max_files=files)
+
+    def fail(*_):
+        raise RuntimeError("broken off")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(store, "publish_together", fail)
+        with pytest.raises(RuntimeError, match="broken off"):
+            run("checkpoint", store, 2)
+    assert store.read("catalog") is None
+    resumed = {tuple(r) for r in run("checkpoint", store, 2).collect()}
+    assert resumed == {tuple(r) for r in run("other", TableStore(spark, f"{scratch_dir}/other-store"), 100).collect()}
+    assert len(os.listdir(f"{scratch_dir}/store/catalog")) == 1
+
+
+def test_description_batches_write_only_what_they_bring(spark, scratch_dir):
+    # Made-up documents: each archive has a text for EAN 1 and one of its own.
+    for n in range(6):
+        page = '<META NAME="EAN" CONTENT="{}"><BODY>{}</BODY>'
+        spark.createDataFrame([(f"m{i}", f"A{n}", i, page.format(ean, f"text {n}")) for i, ean in enumerate((1, 10 + n))],
+                              feeds.DESCRIPTION_PAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+    store = TableStore(spark, f"{scratch_dir}/store")
+    found = feeds.stream_description_feed(spark, f"{scratch_dir}/landing", store, f"{scratch_dir}/checkpoint", max_files=1)
+    assert {(r.ean, r.text) for r in found.collect()} == {("1", "text 5"), *((str(10 + n), f"text {n}") for n in range(6))}
+    sizes = [spark.read.parquet(f"{scratch_dir}/store/descriptions/{v}").count() for v in os.listdir(f"{scratch_dir}/store/descriptions")]
+    assert sorted(sizes) == [2] * 6 + [7]
+
+
+def test_documents_are_parsed_in_small_pieces():
+    count = 3 * html.PIECE_DOCUMENTS + 1
+    batch = pa.RecordBatch.from_pydict({"archive": ["a"] * count, "position": pa.array(range(count), pa.int32()), "member": ["m"] * count,
+                                        "html": ['<META NAME="EAN" CONTENT="1">x', None] * (count // 2) + [""] * (count % 2)})
+    pieces = list(html._extract_batches(iter([batch])))
+    assert max(p.num_rows for p in pieces) == html.PIECE_DOCUMENTS
+    assert [i for p in pieces for i in p.column("position").to_pylist()] == list(range(count))
+    assert pieces[0].column("ean").to_pylist()[:2] == ["1", None]
+
+
+def test_csv_rows_are_written_as_they_arrive(scratch_dir):
+    """A chunk that spans batches is one file, and no batch waits for the end of its chunk."""
+    seen = []
+
+    def batches():
+        for chunk, keys in ((0, "ab"), (0, "cd"), (3, "ef")):
+            seen.append(sorted(os.listdir(scratch_dir)))
+            yield pa.RecordBatch.from_pydict({"_chunk": [chunk] * 2, listing_csv.KEY: list(keys), "title": ['x;"y"', "ü\n"]})
+
+    files = [r for b in listing_csv._write_chunks(batches(), scratch_dir, "d", [listing_csv.KEY, "title"]) for r in b.to_pylist()]
+    assert [tuple(f.values()) for f in files] == [("Export-d-0.csv", 4, "a", "d"), ("Export-d-3.csv", 2, "e", "f")]
+    assert seen[1] == ["Export-d-0.csv"]
+    with open(f"{scratch_dir}/Export-d-3.csv", encoding="utf-8", newline="") as written:
+        assert written.read() == 'custom_seller_identifier;title\ne;"x;""y"""\nf;"ü\n"\n'
