@@ -27,8 +27,10 @@ from ..session import ship_package
 from .arrow import slices
 
 BLOCK_TOKENS = 1 << 20
-#: Encoded words a Python worker remembers, about 200 MB.
+#: Encoded words a task remembers, about 200 MB.
 _MAX_WORDS = 1_000_000
+#: Bytes of text encoded at once: their words and ids stand in memory several times over.
+_ENCODED_BYTES = 2 << 20
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -54,8 +56,8 @@ def encode(texts: pa.Array, definition: str, end_id: int | None) -> list[np.ndar
     if len(known) > _MAX_WORDS:
         known.clear()
     new = [w for w in distinct if w not in known]
-    for at in range(0, len(new), 10_000):
-        part = new[at:at + 10_000]
+    for at in range(0, len(new), 2_000):
+        part = new[at:at + 2_000]
         for word, coded in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
             known[word] = np.array(coded.ids, np.uint32).tobytes()
     coded = [known[w] for w in distinct]
@@ -72,6 +74,11 @@ def encode(texts: pa.Array, definition: str, end_id: int | None) -> list[np.ndar
     return [np.concatenate((ids[a:b], tail)) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
+def forget_words(definition: str) -> None:
+    """Free the words remembered by :func:`encode`; Spark keeps a Python worker for later tasks, which may need the memory."""
+    _tokenizer(definition)[1].clear()
+
+
 def assign(sizes: list[int], length: int, linear: float, quadratic: float) -> list[tuple[int, int, int, int, int]]:
     """Place documents of the given token counts: (document, start, tokens, sequence, offset) per piece.
 
@@ -147,13 +154,16 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048, end
             sequence += 1 + max((q for *_, q, _ in placed), default=-1)
             held, tokens = [], 0
 
-        for batch in slices(batches):
-            coded = encode(batch.column("text"), definition.value, end_id)
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), coded, strict=True):
-                held.append((doc_id, ids))
-                tokens += len(ids)
-                if tokens >= BLOCK_TOKENS:
-                    yield from flush()
-        yield from flush()
+        try:
+            for batch in slices(batches, size=_ENCODED_BYTES):
+                coded = encode(batch.column("text"), definition.value, end_id)
+                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), coded, strict=True):
+                    held.append((doc_id, ids))
+                    tokens += len(ids)
+                    if tokens >= BLOCK_TOKENS:
+                        yield from flush()
+            yield from flush()
+        finally:
+            forget_words(definition.value)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PIECES)

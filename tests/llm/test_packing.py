@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from shelfspark.llm import packing
@@ -36,6 +37,19 @@ def test_pieces_restore_every_document(spark):
     assert packing.pack_documents(docs.limit(0), TOKENIZER).count() == 0
 
 
+def test_workers_keep_no_words_after_a_task(spark):
+    docs = spark.createDataFrame([(i, f"word{i} other{i}") for i in range(40)], "doc_id long, text string").repartition(4)
+    assert packing.pack_documents(docs, TOKENIZER).count() >= 40
+    with open(TOKENIZER, encoding="utf-8") as f:
+        definition = f.read()
+
+    def remembered(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"words": [len(packing._tokenizer(definition)[1])]})
+
+    assert {row.words for row in docs.mapInArrow(remembered, "words long").collect()} == {0}
+
+
 def test_costs_are_balanced():
     rng = np.random.default_rng(1)
     placed = packing.assign(rng.integers(1, 1500, 2000).tolist(), 2048, 1.0, 1 / 2048)
