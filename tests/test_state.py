@@ -148,3 +148,26 @@ def test_csv_rows_are_written_as_they_arrive(scratch_dir):
     assert seen[1] == ["Export-d-0.csv"]
     with open(f"{scratch_dir}/Export-d-3.csv", encoding="utf-8", newline="") as written:
         assert written.read() == 'custom_seller_identifier;title\ne;"x;""y"""\nf;"ü\n"\n'
+
+
+def test_streamed_documents_stay_where_they_are_read(spark, scratch_dir):
+    """No batch moves a document between tasks, and repeats count once, also among those without an EAN."""
+    def page(ean, text):  # made up for the test
+        return f'<HTML><HEAD>{ean and f"<META NAME=EAN CONTENT={ean}>"}</HEAD><BODY>{text}</BODY></HTML>'
+
+    rows = [("a", 0, "m0", page("1", "old")), ("a", 1, "m1", page("", "lost")), ("a", 1, "m1", page("", "lost")),
+            ("b", 0, "m2", page("1", "new")), ("b", 0, "m2", page("1", "new")), ("b", 1, "m3", page("2", "other"))]
+    pages = spark.createDataFrame(rows, "archive string, position int, member string, html string")
+    pages.coalesce(1).write.partitionBy("archive").parquet(f"{scratch_dir}/landing")
+    plans = []
+
+    class Store(TableStore):
+        def add(self, table, df, *args):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            super().add(table, df, *args)
+
+    store = Store(spark, f"{scratch_dir}/state")
+    got = feeds.stream_description_feed(spark, f"{scratch_dir}/landing", store, f"{scratch_dir}/checkpoint", 1)
+    assert sorted(tuple(r) for r in got.select("ean", "text", "archive").collect()) == [("1", "new", "b"), ("2", "other", "b")]
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+    assert spark.read.parquet(f"{scratch_dir}/state/quarantine/*").count() == 1
