@@ -51,6 +51,7 @@ def import_pending(spark: SparkSession, root: str, store: TableStore, now: dt.da
         ingest_jobs.merge_descriptions(store, tables["description_pages"])
         ingest_jobs.merge_image_files(store, tables["image_files"])
         ledger = store.publish("download_ledger", ledger_ops.update_ledger(ledger, part.select("path"), now, profile))
+    store.merge("descriptions")
     return ingest_jobs.apply_media(store, catalog, now, profile)
 
 

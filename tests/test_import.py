@@ -94,6 +94,8 @@ def test_pages_and_their_order_do_not_change_an_import(spark, scratch_dir):
     assert pictures == {"001/EAN_9780000000001.jpg": ("CBILD_2.zip", b"second picture"),
                         "002/EAN_9780000000002.jpg": ("CBILD_2.zip", ("\x00\xff" * 999).encode())}
     assert imported(spark, f"{scratch_dir}/reversed", page=3, reverse=True) == (catalog, pictures)
+    # However many pages there are, the catalog is written once with their products and once with their media.
+    assert len(os.listdir(f"{scratch_dir}/reversed/state/catalog")) == 2
 
 
 def test_members_are_copied_in_pieces_and_damage_is_reported(spark, scratch_dir):
