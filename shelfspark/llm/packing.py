@@ -13,6 +13,7 @@ one sequence per power of two in it. No sequence needs padding.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,6 +28,8 @@ from ..session import ship_package
 from .arrow import slices
 
 BLOCK_TOKENS = 1 << 20
+#: ``marks`` for tokenizers that cut text into runs of letters and runs of marks first.
+MARKS = ".,;:!?#$%&*"
 #: Encoded words a task remembers, about 200 MB.
 _MAX_WORDS = 1_000_000
 #: Bytes of text encoded at once: their words and ids stand in memory several times over.
@@ -38,29 +41,53 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    from tokenizers import AddedToken, Tokenizer
 
-    return Tokenizer.from_str(definition), {}
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    tokenizer.add_special_tokens([AddedToken("\n", normalized=False, special=True)])
+    return tokenizer, {}
 
 
-def encode(texts: pa.Array, definition: str, end_id: int | None) -> list[np.ndarray]:
+def _encode_words(tokenizer, words: list[str]) -> list[bytes]:
+    """Token ids of each word, none of which holds a line break.
+
+    A call costs more than encoding a word, so the words go in as the lines of
+    one text, and the line breaks' own token tells where each word's ids end.
+    """
+    lines = tokenizer.encode_batch_fast(["\n".join([*words, ""])], add_special_tokens=False)[0]
+    ids = np.array(lines.ids, np.uint32)
+    ends = np.flatnonzero(ids == tokenizer.token_to_id("\n"))
+    if len(ends) != len(words):  # some tokens take in the white space after them
+        return [np.array(one.ids, np.uint32).tobytes() for one in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    stored, ends = ids.tobytes(), (4 * ends).tolist()
+    return [stored[a:b] for a, b in zip([0, *(end + 4 for end in ends)], ends, strict=False)]
+
+
+def encode(texts: pa.Array, definition: str, end_id: int | None, marks: str = "") -> list[np.ndarray]:
     """Token ids of each text, followed by ``end_id``; a null text is empty.
 
     For tokenizers that never join text across ASCII white space: each distinct
-    word is encoded once, then the ids are looked up.
+    word is encoded once, then the ids are looked up. If the tokenizer also
+    never joins ``marks`` to a letter before them, they count as words of their
+    own there, which leaves fewer distinct words.
     """
     tokenizer, known = _tokenizer(definition)
-    lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    texts = pc.fill_null(texts, "")
+    if marks:
+        texts = pc.replace_substring_regex(texts, f"([A-Za-zÀ-ÖØ-öø-ÿ])([{re.escape(marks)}])", r"\1 \2")
+    lists = pc.ascii_split_whitespace(texts)
     words = lists.flatten().dictionary_encode()
-    distinct = words.dictionary.to_pylist()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # several times quicker than to_pylist()
     if len(known) > _MAX_WORDS:
         known.clear()
-    new = [w for w in distinct if w not in known]
+    coded = [known.get(w) for w in distinct]
+    new = [i for i, ids in enumerate(coded) if ids is None]
     for at in range(0, len(new), 2_000):
         part = new[at:at + 2_000]
-        for word, coded in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-            known[word] = np.array(coded.ids, np.uint32).tobytes()
-    coded = [known[w] for w in distinct]
+        for i, ids in zip(part, _encode_words(tokenizer, [distinct[i] for i in part]), strict=True):
+            coded[i] = known[distinct[i]] = ids
     lengths = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
     store = np.frombuffer(b"".join(coded), np.uint32)
     codes = words.indices.to_numpy()
@@ -118,7 +145,7 @@ def assign(sizes: list[int], length: int, linear: float, quadratic: float) -> li
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int | None = 1,
-                   linear: float = 1.0, quadratic: float = 1.0 / 2048) -> DataFrame:
+                   linear: float = 1.0, quadratic: float = 1.0 / 2048, marks: str = "") -> DataFrame:
     """Cut and pack all documents into sequences of at most ``length`` tokens (a power of two).
 
     Returns one row per piece: its document, the ids before it there, its
@@ -126,6 +153,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048, end
     sequence and its place there. A null or empty text holds only ``end_id``.
     A repeated row is packed again; a null ``doc_id`` stays null. Columns other
     than ``doc_id`` and ``text`` are not read. An empty table gives no rows.
+    ``marks`` are characters that the tokenizer never joins to a letter before
+    them (see :func:`encode`); naming them saves time and changes no ids.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -156,7 +185,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048, end
 
         try:
             for batch in slices(batches, size=_ENCODED_BYTES):
-                coded = encode(batch.column("text"), definition.value, end_id)
+                coded = encode(batch.column("text"), definition.value, end_id, marks)
                 for doc_id, ids in zip(batch.column("doc_id").to_pylist(), coded, strict=True):
                     held.append((doc_id, ids))
                     tokens += len(ids)

@@ -15,7 +15,7 @@ from . import (alignment, hilbert, identifiers, jaccard, mixing, packing, passag
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into 2048-token sequences; each piece is named by its ids' checksum."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.pack_documents(read_table(spark, sf_dir, "documents"), tokenizer)
+    pieces = packing.pack_documents(read_table(spark, sf_dir, "documents"), tokenizer, marks=packing.MARKS)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 
