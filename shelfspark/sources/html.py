attach_descriptions: compare document keys before moving documents

Symptom: attach_descriptions moved every description document between tasks twice, 88 MB of shuffle for 0.04 GB of input.
Evidence: The plan had two wide exchanges: one moved all HTML only to drop repeated documents (45 MB), the next moved the parsed texts to their EAN (41 MB).
Fix: extract_descriptions now finds repeated keys from archive and position alone, and moves only documents that may be repeated. The hashes sent to every task number 65,536 at most at any data size. Null keys and repeated documents are treated as before.
Effect: at 1 GB of input CPU 352 -> 329 s, shuffle 0.89 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 170 -> 104 MB; at 6 GB of input CPU 896 -> 805 s, shuffle 5.38 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.65 GB, longest task 18 -> 26 s, peak JVM execution memory of a task 239 -> 206 MB; with hot keys, at 1 GB of input CPU 304 -> 333 s, shuffle 0.89 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 170 -> 104 MB.

@@ -28,6 +28,9 @@ EXTRACTED_SCHEMA = "archive string, position int, member string, status string,
 #: Documents parsed at once; a worker holds no more of them than that besides the batch it reads.
 PIECE_DOCUMENTS = 256
 
+#: Hash values that document keys are told apart by when repeats are looked for, a power of two; bounds what goes to every task.
+KEY_HASHES = 1 << 16
+
 
 class _DescriptionParser(HTMLParser):
     """Collects meta name/content pairs and the text content of ``<body>``."""
@@ -103,13 +106,29 @@ def parse_documents(pages: DataFrame) -> DataFrame:
     return pages.select("archive", "position", "member", "html").mapInArrow(_extract_batches, EXTRACTED_SCHEMA)
 
 
+def _drop_repeats(pages: DataFrame) -> DataFrame:
+    """One document per archive and position.
+
+    Repeats are rare and documents are long, so the keys alone are compared
+    first. Only documents whose key shares its hash with a repeated key then
+    move between tasks; all others stay where they are read.
+    """
+    key = ["archive", "position"]
+    # Never null, so no null filter tells the two reads of the documents below apart: a shuffle under them is written once.
+    key_hash = F.xxhash64(*key).bitwiseAND(F.lit(KEY_HASHES - 1)).alias("_key_hash")
+    repeated = F.broadcast(pages.groupBy(*key).count().where("count > 1").select(key_hash).distinct())
+    hashed = pages.select("*", key_hash)
+    single = hashed.join(repeated, "_key_hash", "left_anti")
+    return single.unionByName(hashed.join(repeated, "_key_hash", "left_semi").dropDuplicates(key)).drop("_key_hash")
+
+
 def extract_descriptions(pages: DataFrame) -> DataFrame:
     """One row per document, as :func:`parse_documents` gives it.
 
     Exact repeats of a document (same archive and position) collapse first,
-    on the narrow key, before any parsing work.
+    before any parsing work.
     """
-    return parse_documents(pages.dropDuplicates(["archive", "position"]))
+    return parse_documents(_drop_repeats(pages))
 
 
 def latest_descriptions(extracted: DataFrame, keep_position: bool = False) -> DataFrame:

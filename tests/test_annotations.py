@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfspark.plans import annotation_jobs as jobs
-from shelfspark.sources.html import parse_description
+from shelfspark.sources.html import extract_descriptions, parse_description
 
 from .conftest import assert_matches_sql, sf_dir
 
@@ -62,6 +62,35 @@ def test_description_feed_keeps_last_document_per_ean(spark, scale):
         assert attached[row["record_id"]] == (want[0] if want else None)
 
 
+def _pages(spark, keys):
+    # made-up documents, each with an EAN and a text of its own
+    return spark.createDataFrame([(archive, f"{n}.HTM", position, f'<META NAME="EAN" CONTENT="{n}"><BODY>text {n}</BODY>')
+                                  for n, (archive, position) in enumerate(keys)],
+                                 "archive string, member string, position int, html string").repartition(3)
+
+
+def test_one_document_per_archive_and_position(spark):
+    keys = [("a", 1), ("a", 2), ("a", 1), (None, 1), (None, 1), ("a", None), ("a", None), (None, None), (None, None), ("b", 1)]
+    pages = _pages(spark, keys).unionByName(_pages(spark, [("c", 1)] * 20)).unionByName(
+        spark.createDataFrame([("d", None, 1, None), ("d", None, 1, None)], "archive string, member string, position int, html string"))
+    got = [(r["archive"], r["position"]) for r in extract_descriptions(pages).collect()]
+    assert len(got) == len(set(got)) and set(got) == {*keys, ("c", 1), ("d", 1)}
+    assert extract_descriptions(pages.limit(0)).count() == 0
+
+
+def test_documents_stay_where_they_are_read_unless_repeated(spark):
+    def moves_documents(keys):
+        pages = _pages(spark, keys).checkpoint()
+        extracted = extract_descriptions(pages)
+        assert len(extracted.collect()) == len(set(keys))
+        final = extracted._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        return "first(html" in final
+
+    single = [("a", n) for n in range(50)]
+    assert not moves_documents(single)
+    assert moves_documents([*single, ("a", 7)])
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_media_feed_matches_model(spark, scale):
     folder = sf_dir(scale)
